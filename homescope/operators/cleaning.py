@@ -116,13 +116,35 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return drop_incomplete(derive_features(parse_listing_fields(raw)))
 
 
-def luxury_threshold(parsed: DataFrame, fraction: float = LUXURY_FRACTION) -> tuple:
-    """(threshold, priced rows): the interpolated quantile of all parsed prices."""
-    res = exact_quantiles(parsed, "price", [fraction])
+def luxury_threshold(parsed: DataFrame, fraction: float = LUXURY_FRACTION,
+                     stats: tuple | None = None) -> tuple:
+    """(threshold, priced rows): the interpolated quantile of all parsed prices.
+
+    ``stats`` may give the (count, min, max) of the parsed prices if known.
+    """
+    if stats is None:
+        r = parsed.agg(F.count("price"), F.min("price"), F.max("price")).first()
+        stats = (int(r[0]), r[1], r[2])
+    res = exact_quantiles(parsed, "price", [fraction], stats={(): stats})
     if () not in res:
         return None, 0
-    n = parsed.where(F.col("price").isNotNull()).count()
-    return res[()][0], n
+    return res[()][0], stats[0]
+
+
+def _status_rows(parsed: DataFrame, max_size: int):
+    rows = parsed.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n"), F.count("price").alias("priced"),
+        F.min("price").alias("lo"), F.max("price").alias("hi"),
+    ).limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"status vocabulary exceeds {max_size} values")
+    return rows
+
+
+def _vocabulary(rows) -> list:
+    known = sorted((r["status"], int(r["n"])) for r in rows if r["status"] is not None)
+    nulls = [(None, int(r["n"])) for r in rows if r["status"] is None]
+    return known + nulls
 
 
 def status_vocabulary(parsed: DataFrame, max_size: int = 1_000_000) -> list:
@@ -131,18 +153,24 @@ def status_vocabulary(parsed: DataFrame, max_size: int = 1_000_000) -> list:
     Grouping is a partial + final aggregate; only the distinct values reach
     the driver, and their number is checked.
     """
-    rows = parsed.groupBy("status").count().limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"status vocabulary exceeds {max_size} values")
-    known = sorted((r["status"], int(r["count"])) for r in rows if r["status"] is not None)
-    nulls = [(None, int(r["count"])) for r in rows if r["status"] is None]
-    return known + nulls
+    return _vocabulary(_status_rows(parsed, max_size))
 
 
-def learn_listing_state(parsed: DataFrame) -> ListingState:
-    threshold, _ = luxury_threshold(parsed)
-    vocab = status_vocabulary(parsed)
-    codes = {s: i for i, (s, _) in enumerate(v for v in vocab if v[0] is not None)}
+def learn_listing_state(parsed: DataFrame, max_statuses: int = 1_000_000) -> ListingState:
+    """Luxury threshold and status vocabulary from all parsed rows.
+
+    One grouped aggregate by status yields both the vocabulary and the price
+    count, min and max that start the exact threshold search.
+    """
+    rows = _status_rows(parsed, max_statuses)
+    priced = [r for r in rows if r["priced"] > 0]
+    stats = (
+        sum(int(r["priced"]) for r in priced),
+        min((r["lo"] for r in priced), default=None),
+        max((r["hi"] for r in priced), default=None),
+    )
+    threshold, _ = luxury_threshold(parsed, stats=stats) if stats[0] else (None, 0)
+    codes = {s: i for i, (s, _) in enumerate(v for v in _vocabulary(rows) if v[0] is not None)}
     return ListingState(threshold, codes)
 
 

@@ -43,9 +43,16 @@ def cleaning_summary(parsed: DataFrame, approx: bool = False, accuracy: int = 10
         aggs.append(approx_quantile_columns("_kept_price", [0.5], accuracy)[0].alias("median_price"))
         out = parsed.withColumn("_kept_price", kept_price).agg(*aggs)
     else:
-        med = exact_quantiles(parsed.where(keep), "price", [0.5])
+        first = parsed.agg(*aggs).first()
+        stats = {(): (first["rows_kept"], first["min_price"], first["max_price"])}
+        med = exact_quantiles(parsed.where(keep), "price", [0.5], stats=stats)
         median = med[()][0] if () in med else None
-        out = parsed.agg(*aggs).withColumn("median_price", F.lit(median).cast("double"))
+        out = parsed.sparkSession.createDataFrame(
+            [(first["_raw"], first["rows_kept"], first["min_price"], first["max_price"],
+              first["mean_price"], median)],
+            "_raw bigint, rows_kept bigint, min_price double, max_price double, "
+            "mean_price double, median_price double",
+        )
     return out.select(
         (F.col("_raw") - F.col("rows_kept")).alias("rows_removed"),
         "rows_kept", "min_price", "max_price", "mean_price", "median_price",
@@ -65,10 +72,13 @@ def describe_column(df: DataFrame, col: str = "price", approx: bool = False,
         qs = approx_quantile_columns(col, fractions, accuracy)
         out = df.agg(*aggs, *[q.alias(f"p{int(f * 100)}") for q, f in zip(qs, fractions)])
     else:
-        res = exact_quantiles(df, col, fractions)
+        first = df.agg(*aggs).first()
+        res = exact_quantiles(df, col, fractions, stats={(): (first["count"], first["min"], first["max"])})
         qv = res.get((), [None, None, None])
-        out = df.agg(*aggs).withColumns(
-            {f"p{int(f * 100)}": F.lit(v).cast("double") for f, v in zip(fractions, qv)}
+        out = df.sparkSession.createDataFrame(
+            [(first["count"], first["mean"], first["std"], first["min"], *qv, first["max"])],
+            "count bigint, mean double, std double, min double, p25 double, p50 double, "
+            "p75 double, max double",
         )
     return out.select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 

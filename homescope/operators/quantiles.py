@@ -72,12 +72,14 @@ def _targets_frame(spark, targets: list[_Target], by, by_types, value_type) -> D
 
 def order_statistics(df: DataFrame, value: str, ranks, by=(),
                      bucket_count: int = DEFAULT_BUCKETS,
-                     final_limit: int = DEFAULT_FINAL_LIMIT):
+                     final_limit: int = DEFAULT_FINAL_LIMIT, stats: dict | None = None):
     """Exact k-th smallest non-null values of ``value`` per group of ``by``.
 
     ``ranks(group, n)`` returns the 0-based ranks wanted for a group of n
     values. Returns ``(counts, found)``: counts maps group -> n and found maps
-    (group, k) -> (value, values strictly below it).
+    (group, k) -> (value, values strictly below it). ``stats`` may pass the
+    per-group (count, min, max) of the non-null values when an aggregate the
+    caller runs anyway already has them, saving the first pass.
     """
     by = tuple(by)
     base = df.select(*[F.col(c) for c in by], F.col(value).alias("_v")).where(
@@ -91,22 +93,28 @@ def order_statistics(df: DataFrame, value: str, ranks, by=(),
     by_types = [base.schema[c].dataType for c in by]
     spark = df.sparkSession
 
-    stats = base.groupBy(*by).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
-    ).limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(
-            f"exact order statistics support at most {MAX_GROUPS} groups; "
-            "use approx_quantiles for finer grouping"
-        )
+    if stats is None:
+        rows = base.groupBy(*by).agg(
+            F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
+        ).limit(MAX_GROUPS + 1).collect()
+        if len(rows) > MAX_GROUPS:
+            raise ValueError(
+                f"exact order statistics support at most {MAX_GROUPS} groups; "
+                "use approx_quantile_columns for finer grouping"
+            )
+        stats = {tuple(r[c] for c in by): (int(r["_n"]), r["_min"], r["_max"]) for r in rows}
     counts = {}
     targets: list[_Target] = []
-    for row in stats:
-        group = tuple(row[c] for c in by)
-        n = int(row["_n"])
+    for group, (n, lo, hi) in stats.items():
+        if n == 0:
+            continue
+        if integral:
+            lo, hi = int(lo), int(hi)
+        else:
+            lo, hi = float(lo), float(hi)
         counts[group] = n
         for k in sorted(set(ranks(group, n))):
-            targets.append(_Target(group, int(k), row["_min"], row["_max"], 0, n))
+            targets.append(_Target(group, int(k), lo, hi, 0, n))
 
     found = {}
     for _ in range(MAX_ROUNDS):
@@ -188,7 +196,8 @@ def _interpolation_ranks(fractions):
 def exact_quantiles(df: DataFrame, value: str, fractions, by=(), **kwargs) -> dict:
     """Interpolated quantiles per group: {group: [q(f) for f in fractions]}.
 
-    Groups with no non-null value are absent from the result.
+    Groups with no non-null value are absent from the result. Keyword
+    arguments pass to ``order_statistics`` (for example known ``stats``).
     """
     fractions = [float(f) for f in fractions]
     counts, found = order_statistics(df, value, _interpolation_ranks(fractions), by, **kwargs)
