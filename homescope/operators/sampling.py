@@ -4,8 +4,8 @@ Row selection is exact and independent of partitioning. Each row gets a
 64-bit order key from ``md5(seed:salt:listing_id)``; a segment of a group is
 the set of rows between two exact order statistics of that key, found by
 ``order_statistics`` without ranking the whole group in one task. Rows that
-tie on the key (exact copies of one listing) are ordered among themselves by
-a window over just those few rows.
+tie on the key (copies of one listing) are numbered by ``spread_copies``,
+which never gathers a hot group of copies in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homescope.operators.copies import spread_copies
 from homescope.operators.quantiles import exact_quantiles, order_statistics
+from homescope.session import attach
 
 SPLIT_SALT = "split"
 FOLD_SALT = "fold"
@@ -90,6 +92,13 @@ def largest_remainder_quotas(sizes: dict, total: int) -> dict:
     return quotas
 
 
+def _cut_condition(df: DataFrame, cut_df: DataFrame, by):
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & df[c].eqNullSafe(cut_df[f"_g_{c}"])
+    return cond
+
+
 def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segment") -> DataFrame:
     """Cut each group, ordered by ``key``, into consecutive segments of exact sizes.
 
@@ -127,10 +136,8 @@ def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segmen
     fields.append(T.StructField("_cuts", cut_type))
     cut_df = spark.createDataFrame(cut_rows, T.StructType(fields))
 
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & df[c].eqNullSafe(cut_df[f"_g_{c}"])
-    joined = df.join(F.broadcast(cut_df), cond, "left").drop(*[f"_g_{c}" for c in by])
+    joined = df.join(F.broadcast(cut_df), _cut_condition(df, cut_df, by), "left").drop(
+        *[f"_g_{c}" for c in by])
     cuts_col = F.coalesce(F.col("_cuts"), F.array().cast(cut_type))
     k = F.col(key)
     is_tie = F.exists(cuts_col, lambda c: (c["mode"] == _AT_VALUE) & (c["v"] == k))
@@ -145,10 +152,23 @@ def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segmen
         return F.aggregate(cuts_col, F.lit(0), step).cast("int")
 
     plain = joined.where(~is_tie).withColumn(out, seg(None))
-    w = Window.partitionBy(*[F.col(c) for c in by], k).orderBy(k)
-    ties = joined.where(is_tie).withColumn("_tie_rank", F.row_number().over(w))
-    ties = ties.withColumn(out, seg(F.col("_tie_rank"))).drop("_tie_rank")
-    return plain.unionByName(ties).drop("_cuts")
+
+    # Rows tying on the key at a cut: number identical rows with
+    # spread_copies, then order distinct tied rows by a content hash; only
+    # the handful of distinct tied rows is ever windowed.
+    tied = spread_copies(joined.where(is_tie).drop("_cuts"), out="_copy", count_col="_n_copies")
+    content = [c for c in df.columns]
+    tied = tied.withColumn("_content", F.xxhash64(*[F.col(c) for c in content]))
+    distinct = tied.where(F.col("_copy") == 0).select(*by, key, "_content", "_n_copies")
+    w = Window.partitionBy(*[F.col(c) for c in by], F.col(key)).orderBy("_content").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = distinct.withColumn("_offset", F.coalesce(F.sum("_n_copies").over(w), F.lit(0))).drop("_n_copies")
+    ranked = attach(tied, offsets, [*by, key, "_content"], how="inner").withColumn(
+        "_tie_rank", F.col("_offset") + F.col("_copy") + 1)
+    ranked = ranked.join(F.broadcast(cut_df), _cut_condition(ranked, cut_df, by), "left").drop(
+        *[f"_g_{c}" for c in by])
+    ties = ranked.withColumn(out, seg(F.col("_tie_rank"))).select(*df.columns, out)
+    return plain.drop("_cuts").unionByName(ties)
 
 
 def stratified_split(df: DataFrame, key: str = "listing_id", strata: str = "price_bin",

@@ -2,9 +2,11 @@
 
 The forest is ``pyspark.ml.regression.RandomForestRegressor``, trained level
 by level over the partitions of a materialized training table. The training
-table is first hash-partitioned by ``listing_id`` into a count that depends
-only on its row count and sorted within partitions, so the per-partition
-bootstrap draws, and hence the forest, repeat for the same data and seed.
+table's rows are placed by a hash of their content (copies of one row spread
+over partitions in chunks, see ``spread_copies``) into a partition count that
+depends only on the row count, and sorted within partitions, so the
+per-partition bootstrap draws, and hence the forest, repeat for the same data
+and seed whatever the input layout.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions.features import MODEL_FEATURES
+from homescope.operators.copies import spread_copies
 from homescope.session import materialize
 
 FEATURES_COL = "features"
@@ -88,9 +91,9 @@ def training_table(df: DataFrame, features=MODEL_FEATURES, key: str = "listing_i
     n_rows = df.count() if n_rows is None else n_rows
     cols = [key, LABEL_COL, *features, *[c for c in keep if c not in (key, LABEL_COL)]]
     laid_out = (
-        df.select(*cols)
-        .repartition(training_partitions(n_rows), key)
-        .sortWithinPartitions(key, LABEL_COL, *features)
+        spread_copies(df.select(*cols), out="_copy", num_partitions=training_partitions(n_rows))
+        .sortWithinPartitions(key, LABEL_COL, *features, "_copy")
+        .drop("_copy")
     )
     return materialize(assemble(laid_out, features).drop(*features))
 

@@ -72,3 +72,19 @@ def test_bins_merge_equal_edges(spark):
     assert q == 5 and len(edges) == len(set(edges))
     binned = sampling.quantile_bins(df)
     assert binned.where("price = 1.0").select("price_bin").distinct().collect()[0][0] == 0
+
+
+def test_hot_copies_split_exactly(spark):
+    # Made-up table where one listing's copies are a third of all rows.
+    rows = [(i, float(i % 50)) for i in range(200)] + [(7, 7.0)] * 100
+    df = spark.createDataFrame(rows, "listing_id long, price double").repartition(5)
+    from homescope.operators.copies import spread_copies
+    spread = spread_copies(df, chunk=16, num_partitions=4)
+    copies = sorted(r["_copy"] for r in spread.where("listing_id = 7").collect())
+    assert copies == list(range(101))
+    k = 3
+    folds = sampling.assign_folds(df, k)
+    sizes = [r["count"] for r in folds.groupBy("fold").count().orderBy("fold").collect()]
+    assert sizes == sampling.fold_sizes(300, k)
+    split = sampling.stratified_split(sampling.quantile_bins(df))
+    assert split.where("split = 'test'").count() == 60
