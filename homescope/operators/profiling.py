@@ -121,20 +121,24 @@ def category_counts(df: DataFrame, col: str = "size_category", labels=SIZE_LABEL
     return full.withColumn("rank", F.row_number().over(w).cast("int")).select(col, "n", "rank")
 
 
-def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS, rows=None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` on pairwise-complete rows.
 
     One aggregate computes, for each unordered pair, the sample covariance and
     the two sample standard deviations over the rows where both values exist;
     the correlation is NULL with fewer than two such rows or zero variance.
     The diagonal is exactly 1 where defined, and values are clamped to [-1, 1]
-    against rounding.
+    against rounding. ``rows`` limits the output to pairs whose first column
+    is listed (and the aggregate to the pairs they need).
     """
     cols = [c for c in cols if c in df.columns]
+    wanted_rows = [c for c in (rows or cols) if c in cols]
     aggs = []
     index = {}
     for i, a in enumerate(cols):
         for b in cols[i:]:
+            if a not in wanted_rows and b not in wanted_rows:
+                continue
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             am = F.when(both, F.col(a).cast("double"))
             bm = F.when(both, F.col(b).cast("double"))
@@ -148,7 +152,7 @@ def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     wide = df.agg(*aggs)
     entries = [
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c_{index[(a, b)]}").alias("corr"))
-        for a, b in product(cols, cols)
+        for a, b in product(wanted_rows, cols)
     ]
     return wide.select(F.inline(F.array(*entries)))
 

@@ -132,7 +132,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = cleaning.clean_listings(read_listings(spark, data_dir))
-    return profiling.target_correlations(profiling.correlation_matrix(kept))
+    return profiling.target_correlations(profiling.correlation_matrix(kept, rows=["price"]))
 
 
 def explore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def explore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = profiling.category_counts(kept).select(
         F.lit("size_category_counts").alias("section"), F.col("size_category").alias("item"),
         F.lit("n").alias("statistic"), F.col("n").cast("double").alias("value"))
-    corr = profiling.target_correlations(profiling.correlation_matrix(kept)).select(
+    corr = profiling.target_correlations(profiling.correlation_matrix(kept, rows=["price"])).select(
         F.lit("price_correlations").alias("section"), F.col("feature").alias("item"),
         F.lit("abs_corr").alias("statistic"), F.col("abs_corr").alias("value"))
     return price.unionByName(ranges).unionByName(status).unionByName(sizes).unionByName(corr)
