@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+import json
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -204,6 +205,43 @@ class PriceModel:
     def with_params(self, params: ForestParams) -> "PriceModel":
         return replace(self, params=params)
 
+    def save(self, spark, path: str) -> None:
+        """Write the forests and the scoring state under ``path`` (any shared file system)."""
+        base = path.rstrip("/")
+        self.forest.write().overwrite().save(f"{base}/forest")
+        if self.squares is not None:
+            self.squares.write().overwrite().save(f"{base}/squares")
+        state = {
+            "features": list(self.features),
+            "params": asdict(self.params),
+            "luxury_threshold": self.listing_state.luxury_threshold,
+            "status_codes": self.listing_state.status_codes,
+            "medians": {k: [m, n] for k, (m, n) in self.medians.items()},
+            "price_min": self.price_min,
+            "price_max": self.price_max,
+        }
+        spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1) \
+            .write.mode("overwrite").text(f"{base}/state")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "PriceModel":
+        """Read a model written by ``save``."""
+        from homescope.operators.cleaning import ListingState
+        base = path.rstrip("/")
+        state = json.loads(spark.read.text(f"{base}/state").first()[0])
+        forest = RandomForestRegressionModel.load(f"{base}/forest")
+        try:
+            squares = RandomForestRegressionModel.load(f"{base}/squares")
+        except Exception:
+            squares = None
+        return cls(
+            forest=forest, squares=squares, features=tuple(state["features"]),
+            params=ForestParams(**state["params"]),
+            listing_state=ListingState(state["luxury_threshold"], dict(state["status_codes"])),
+            medians={k: (v[0], v[1]) for k, v in state["medians"].items()},
+            price_min=state["price_min"], price_max=state["price_max"],
+        )
+
 
 def feature_importance(model: PriceModel, spark) -> DataFrame:
     """(rank, feature, importance): normalised impurity importance, descending.

@@ -42,11 +42,12 @@ _LOCK = threading.Lock()
 
 
 def _run_key(raw: DataFrame, params: ForestParams, features, tune: bool):
+    """Identity of a training run: session, input files, plan, settings."""
     try:
         files = tuple(sorted(raw.inputFiles()))
     except Exception:
-        files = (id(raw),)
-    return (id(raw.sparkSession), files, params, tuple(features), tune)
+        files = ()
+    return (id(raw.sparkSession), files, raw.semanticHash(), params, tuple(features), tune)
 
 
 def split_model_rows(prepared: DataFrame, seed: int = sampling.DEFAULT_SEED) -> DataFrame:

@@ -88,3 +88,17 @@ def test_same_data_and_seed_repeat(run, spark, small_dir):
 def test_untrained_model_is_an_error(spark, small_dir):
     with pytest.raises(ValueError):
         model_pipeline.price_validated(None, scoring.validate_requests(read_price_requests(spark, small_dir)))
+
+
+def test_save_and_load_round_trip(run, spark, small_dir, scratch):
+    from homescope.operators.training import PriceModel
+    path = f"{scratch}/model"
+    run.model.save(spark, path)
+    loaded = PriceModel.load(spark, path)
+    assert loaded.features == run.model.features and loaded.params == run.model.params
+    assert loaded.listing_state == run.model.listing_state and loaded.medians == run.model.medians
+    requests = read_price_requests(spark, small_dir)
+    a = price_request_table(run.model, requests).select("request_id", "predicted_price", "prediction_std")
+    b = price_request_table(loaded, requests).select("request_id", "predicted_price", "prediction_std")
+    key = lambda t: (t[0], t[1] is None, t[1] or 0.0)
+    assert sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
