@@ -27,7 +27,17 @@ def _col(c) -> Column:
 def finite(c) -> Column:
     """Turn NaN and +/- infinity into NULL; other values pass unchanged."""
     c = _col(c)
-    return F.when(c.isNaN() | (F.abs(c) == F.lit(INF)), F.lit(None).cast("double")).otherwise(c)
+    return F.when(F.abs(c) < F.lit(INF), c)
+
+
+def number_or_null(c) -> Column:
+    """Text that is a number in the sense of NUMERIC_PATTERN as a double, else NULL.
+
+    Unlike ``coerce_numeric`` the result may be infinite ('1e999'); pass it
+    through ``finite`` in a later projection.
+    """
+    c = _col(c)
+    return F.when(c.rlike(NUMERIC_PATTERN), F.trim(c).try_cast("double"))
 
 
 def coerce_numeric(c) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions import features as fx
-from homescope.functions.parsing import coerce_numeric, parse_currency, parse_days
+from homescope.functions.parsing import finite, number_or_null
 from homescope.operators.quantiles import exact_quantiles
 from homescope.session import attach
 
@@ -52,16 +52,35 @@ class ListingState:
 
 
 def parse_listing_fields(raw: DataFrame) -> DataFrame:
-    """Typed listing fields; unparsable text becomes NULL (days become 0)."""
-    return raw.select(
+    """Typed listing fields; unparsable text becomes NULL (days become 0).
+
+    Parsing runs in three projections (trimmed text, matched number, finite
+    number) so each intermediate is computed once per row even when the raw
+    fields are themselves expressions; Catalyst keeps such projections apart
+    rather than repeating a non-trivial expression.
+    """
+    text = raw.select(
         F.col("listing_id").cast("long").alias("listing_id"),
-        parse_currency("price").alias("price"),
-        coerce_numeric("beds").alias("beds"),
-        coerce_numeric("baths").alias("baths"),
-        coerce_numeric("sqft").alias("sqft"),
-        parse_days("days_on_market").alias("days_on_market"),
+        F.trim(F.translate(F.col("price").cast("string"), "$,", "")).alias("_price"),
+        F.trim(F.col("beds").cast("string")).alias("_beds"),
+        F.trim(F.col("baths").cast("string")).alias("_baths"),
+        F.trim(F.col("sqft").cast("string")).alias("_sqft"),
+        F.col("days_on_market").cast("string").alias("_days_raw"),
         F.col("status"),
     )
+    numbers = text.select(
+        "listing_id",
+        *[number_or_null(f"_{c}").alias(f"_{c}_n") for c in ("price", "beds", "baths", "sqft")],
+        F.when(F.col("_days_raw") == F.lit("Listed"), F.lit(0.0))
+        .otherwise(number_or_null(F.trim("_days_raw"))).alias("_days_n"),
+        "status",
+    )
+    return numbers.select(
+        "listing_id",
+        *[finite(f"_{c}_n").alias(c) for c in ("price", "beds", "baths", "sqft")],
+        F.coalesce(finite("_days_n"), F.lit(0.0)).alias("days_on_market"),
+        "status",
+    )
 
 
 def add_listing_ratios(df: DataFrame) -> DataFrame:

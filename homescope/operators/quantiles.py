@@ -150,33 +150,45 @@ def order_statistics(df: DataFrame, value: str, ranks, by=(),
     else:
         raise RuntimeError("order statistics did not converge")
 
-    rest = []
-    for i, t in enumerate(targets):
+    # Final pick: targets sharing a candidate range (typically several ranks
+    # of one group that never needed refinement) sort that range once.
+    ranges: dict = {}
+    for t in targets:
         if t.lo == t.hi:
             found[(t.group, t.k)] = (t.lo, t.below)
         else:
-            rest.append((i, t))
-    if rest:
-        tf = _targets_frame(spark, rest, by, by_types, value_type)
-        picked = (
-            base.join(F.broadcast(tf), _join_condition(base, tf, by))
+            ranges.setdefault((t.group, t.lo, t.hi, t.below), []).append(t.k)
+    if ranges:
+        fields = [T.StructField(f"_g_{c}", bt) for c, bt in zip(by, by_types)]
+        fields += [
+            T.StructField("_rid", T.LongType()), T.StructField("_lo", value_type),
+            T.StructField("_hi", value_type), T.StructField("_below", T.LongType()),
+            T.StructField("_ks", T.ArrayType(T.LongType())),
+        ]
+        keys = list(ranges)
+        rows = [tuple(g) + (i, lo, hi, below, sorted(set(ranges[(g, lo, hi, below)])))
+                for i, (g, lo, hi, below) in enumerate(keys)]
+        rf = spark.createDataFrame(rows, T.StructType(fields))
+        sorted_ranges = (
+            base.join(F.broadcast(rf), _join_condition(base, rf, by))
             .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .groupBy("_tid", "_k", "_below")
+            .groupBy("_rid", "_below", "_ks")
             .agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-            .select(
-                "_tid",
-                F.element_at("_s", (F.col("_k") - F.col("_below") + 1).cast("int")).alias("_val"),
-                "_s", "_below",
-            )
-            .select(
-                "_tid", "_val",
-                (F.col("_below") + F.array_position("_s", F.col("_val")) - 1).alias("_less"),
-            )
-            .collect()
         )
-        for row in picked:
-            t = targets[row["_tid"]]
-            found[(t.group, t.k)] = (row["_val"], int(row["_less"]))
+        picks = sorted_ranges.select(
+            "_rid",
+            F.explode(F.transform("_ks", lambda k: F.struct(
+                k.alias("k"),
+                F.element_at("_s", (k - F.col("_below") + 1).cast("int")).alias("v"),
+            ))).alias("_p"),
+            "_s", "_below",
+        ).select(
+            "_rid", F.col("_p.k").alias("_k"), F.col("_p.v").alias("_val"),
+            (F.col("_below") + F.array_position("_s", F.col("_p.v")) - 1).alias("_less"),
+        ).collect()
+        for row in picks:
+            group = keys[row["_rid"]][0]
+            found[(group, int(row["_k"]))] = (row["_val"], int(row["_less"]))
     return counts, found
 
 

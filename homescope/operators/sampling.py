@@ -43,12 +43,13 @@ def quantile_bin_count(n: int, max_bins: int = 5) -> int:
 
 def quantile_bin_edges(df: DataFrame, col: str = "price", q: int | None = None):
     """Distinct interpolated quantile edges at i / q, i = 0..q, and the q used."""
-    n = df.where(F.col(col).isNotNull()).count() if q is None else None
+    r = df.agg(F.count(col), F.min(col), F.max(col)).first()
+    n = int(r[0])
     if q is None:
         q = quantile_bin_count(n)
     if q <= 1:
         return [], q
-    res = exact_quantiles(df, col, [i / q for i in range(q + 1)])
+    res = exact_quantiles(df, col, [i / q for i in range(q + 1)], stats={(): (n, r[1], r[2])})
     edges = sorted(set(res.get((), [])))
     return edges, q
 
@@ -207,9 +208,9 @@ def fold_sizes(m: int, k: int) -> list:
 
 
 def assign_folds(df: DataFrame, k: int, key: str = "listing_id", seed: int = DEFAULT_SEED,
-                 salt: str = FOLD_SALT, out: str = "fold") -> DataFrame:
+                 salt: str = FOLD_SALT, out: str = "fold", m: int | None = None) -> DataFrame:
     """Assign k disjoint folds; the first m mod k folds get one extra row."""
-    m = df.count()
+    m = df.count() if m is None else m
     sizes = fold_sizes(m, k)
     cuts = [sum(sizes[: i + 1]) for i in range(k - 1)]
     keyed = df.withColumn("_ok", order_key(key, seed, salt))

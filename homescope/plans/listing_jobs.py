@@ -188,15 +188,24 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared
 
 
+def _model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """listing_id and price of every model row.
+
+    Model rows are the cleaned listings; filling features with medians and the
+    learned luxury and status columns change neither which rows they are nor
+    their prices, so strata need no statistics pass before them.
+    """
+    return cleaning.clean_listings(read_listings(spark, data_dir)).select("listing_id", "price")
+
+
 def price_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, prepared, _ = _prepared(spark, data_dir)
-    return sampling.quantile_bins(prepared).select("listing_id", "price", "price_bin")
+    return sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
 
 
 def approx_price_quantile_bins(spark: SparkSession, data_dir: str,
                                accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Bins from approximate edges: (price_bin, upper_edge, n) per bin."""
-    _, prepared, _ = _prepared(spark, data_dir)
+    prepared = _model_prices(spark, data_dir)
     n = prepared.count()
     q = sampling.quantile_bin_count(n)
     if q <= 1:
@@ -216,19 +225,17 @@ def approx_price_quantile_bins(spark: SparkSession, data_dir: str,
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, prepared, _ = _prepared(spark, data_dir)
-    binned = sampling.quantile_bins(prepared).select("listing_id", "price", "price_bin")
+    binned = sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
     return sampling.stratified_split(materialize(binned)).select("listing_id", "price", "price_bin", "split")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, prepared, _ = _prepared(spark, data_dir)
-    binned = sampling.quantile_bins(prepared).select("listing_id", "price", "price_bin")
+    binned = sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
     split = materialize(sampling.stratified_split(materialize(binned)))
     train = split.where(F.col("split") == "train")
     m = train.count()
     k = sampling.evaluation_fold_count(m)
-    return sampling.assign_folds(train, k).select(
+    return sampling.assign_folds(train, k, m=m).select(
         "listing_id", F.col("fold").cast("int"), F.lit(k).cast("int").alias("folds")
     )
 

@@ -95,13 +95,13 @@ def _train(raw, params, features, tune, cv_parallelism, search_parallelism) -> M
     train = split_rows.where(F.col("split") == "train")
     m = train.count()
     k_eval = sampling.evaluation_fold_count(m)
-    folded = sampling.assign_folds(train, k_eval, seed=params.seed)
+    folded = sampling.assign_folds(train, k_eval, seed=params.seed, m=m)
     searching = tune and m >= 50
     keep = ["fold"]
     if searching:
         folded = sampling.assign_folds(
             folded, sampling.tuning_fold_count(m), seed=params.seed,
-            salt=sampling.TUNING_FOLD_SALT, out="tuning_fold",
+            salt=sampling.TUNING_FOLD_SALT, out="tuning_fold", m=m,
         )
         keep.append("tuning_fold")
     table = training.training_table(folded, features, n_rows=m, keep=keep)
