@@ -37,9 +37,12 @@ def regression_metrics(scored: DataFrame, by=("split",)) -> DataFrame:
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.var_pop("actual").alias("_var"),
+        (F.min("actual") < F.max("actual")).alias("_varies"),
     )
-    r2 = F.when(F.col("_var") > 0, 1 - F.col("mse") / F.col("_var"))
-    return out.withColumn("r2", r2).drop("_var")
+    # The variance is zero exactly when min equals max; merged moment buffers
+    # can leave a constant group with a tiny non-zero variance.
+    r2 = F.when(F.col("_varies"), 1 - F.col("mse") / F.col("_var"))
+    return out.withColumn("r2", r2).drop("_var", "_varies")
 
 
 def mape(scored: DataFrame, by=()) -> DataFrame:

@@ -7,8 +7,6 @@ column in one task.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,37 +122,48 @@ def category_counts(df: DataFrame, col: str = "size_category", labels=SIZE_LABEL
 def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS, rows=None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` on pairwise-complete rows.
 
-    One aggregate computes, for each unordered pair, the sample covariance and
-    the two sample standard deviations over the rows where both values exist;
-    the correlation is NULL with fewer than two such rows or zero variance.
-    The diagonal is exactly 1 where defined, and values are clamped to [-1, 1]
+    Each row is expanded in the map stage into one (pair, x, y) entry per
+    unordered pair, entries with a NULL side are dropped, and one grouped
+    aggregate with map-side combine computes the sample covariance and the
+    two sample standard deviations per pair: a handful of codegen-friendly
+    aggregates over at most 66 groups instead of one very wide aggregate.
+    The correlation is NULL with fewer than two rows or zero variance; the
+    diagonal is exactly 1 where defined and values are clamped to [-1, 1]
     against rounding. ``rows`` limits the output to pairs whose first column
-    is listed (and the aggregate to the pairs they need).
+    is listed (and the work to the pairs they need).
     """
     cols = [c for c in cols if c in df.columns]
     wanted_rows = [c for c in (rows or cols) if c in cols]
-    aggs = []
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]
+             if a in wanted_rows or b in wanted_rows]
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("_pair"), F.col(a).cast("double").alias("_x"),
+                 F.col(b).cast("double").alias("_y"))
+        for k, (a, b) in enumerate(pairs)
+    ])
+    stats = (
+        df.select(F.inline(entries))
+        .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+        .groupBy("_pair")
+        .agg(F.covar_samp("_x", "_y").alias("_cov"), F.stddev_samp("_x").alias("_sx"),
+             F.stddev_samp("_y").alias("_sy"),
+             # Exact zero-variance test: merged moment buffers can leave a
+             # constant column with a tiny non-zero deviation.
+             (F.min("_x") < F.max("_x")).alias("_x_varies"),
+             (F.min("_y") < F.max("_y")).alias("_y_varies"))
+    )
     index = {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            if a not in wanted_rows and b not in wanted_rows:
-                continue
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            am = F.when(both, F.col(a).cast("double"))
-            bm = F.when(both, F.col(b).cast("double"))
-            key = f"{i}_{cols.index(b)}"
-            index[(a, b)] = index[(b, a)] = key
-            if a == b:
-                aggs.append(F.when(F.var_samp(am) > 0, F.lit(1.0)).alias(f"c_{key}"))
-            else:
-                r = F.try_divide(F.covar_samp(am, bm), F.stddev_samp(am) * F.stddev_samp(bm))
-                aggs.append(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias(f"c_{key}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c_{index[(a, b)]}").alias("corr"))
-        for a, b in product(wanted_rows, cols)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    for k, (a, b) in enumerate(pairs):
+        index[(a, b)] = index[(b, a)] = (k, a == b)
+    lookup = df.sparkSession.createDataFrame(
+        [(a, b, index[(a, b)][0]) for a in wanted_rows for b in cols],
+        "col_a string, col_b string, _pair int",
+    )
+    varies = F.col("_x_varies") & F.col("_y_varies")
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    corr = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("_x_varies"), F.lit(1.0))).otherwise(
+        F.when(varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))))
+    return F.broadcast(lookup).join(stats, "_pair", "left").select("col_a", "col_b", corr.alias("corr"))
 
 
 def target_correlations(corr: DataFrame, target: str = "price") -> DataFrame:

@@ -137,10 +137,11 @@ def _pair(a: str, b: str) -> str:
     both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
     if a == b:
         return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
-                f"CASE WHEN var_samp({a}) > 0 THEN 1.0 END AS corr FROM kept WHERE {both}")
+                f"CASE WHEN min({a}) < max({a}) THEN 1.0 END AS corr FROM kept WHERE {both}")
     return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+            f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN "
             f"greatest(-1.0, least(1.0, covar_samp({a}, {b}) / "
-            f"nullif(stddev_samp({a}) * stddev_samp({b}), 0))) AS corr FROM kept WHERE {both}")
+            f"(stddev_samp({a}) * stddev_samp({b})))) END AS corr FROM kept WHERE {both}")
 
 
 CORRELATION_MATRIX_SQL = f"WITH {DERIVED_CTE}\n" + "\nUNION ALL ".join(

@@ -12,7 +12,7 @@ REGRESSION_METRICS_SQL = """
 SELECT model_version, split, count(*) AS n,
        avg((predicted - actual) * (predicted - actual)) AS mse,
        avg(abs(predicted - actual)) AS mae,
-       CASE WHEN var_pop(actual) > 0
+       CASE WHEN min(actual) < max(actual)
             THEN 1 - avg((predicted - actual) * (predicted - actual)) / var_pop(actual) END AS r2
 FROM valuations GROUP BY model_version, split"""
 

@@ -51,3 +51,29 @@ def test_zero_actual_is_skipped(spark):
     m = evaluation.mape(df).first()
     assert (m["mape"], m["n_used"], m["n_skipped"]) == (pytest.approx(10.0), 1, 1)
     assert evaluation.residuals(df).where("actual = 0").first()["pct_error"] is None
+
+
+def test_correlation_matches_pandas_pairwise(spark):
+    import numpy as np
+    import pandas as pd
+
+    from homescope.operators import profiling
+
+    rng = np.random.default_rng(3)
+    n = 300
+    frame = pd.DataFrame({
+        "price": rng.normal(5e5, 1e5, n), "beds": rng.integers(1, 6, n).astype(float),
+        "sqft": rng.normal(2000, 400, n), "days_on_market": np.full(n, 7.0),
+    })
+    frame.loc[rng.choice(n, 40, replace=False), "sqft"] = np.nan
+    frame.loc[rng.choice(n, 25, replace=False), "beds"] = np.nan
+    df = spark.createDataFrame(frame.astype(object).where(frame.notna(), None))
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in profiling.correlation_matrix(df, list(frame.columns)).collect()}
+    expected = frame.corr(min_periods=2)
+    for (a, b), v in got.items():
+        e = expected.loc[a, b]
+        if a == "days_on_market" or b == "days_on_market":
+            assert v is None
+        else:
+            assert v == pytest.approx(e, abs=1e-9)
+            assert got[(b, a)] == v
