@@ -32,3 +32,13 @@ def test_split_filter_reaches_the_scan(spark, small_dir):
 def test_profiles_aggregate_partially_before_the_exchange(spark, small_dir):
     plan = _plan(valuation_jobs.regression_metrics(spark, small_dir))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_command_line_lists_every_job():
+    from homescope.__main__ import jobs
+
+    names = set(jobs())
+    for job in ("scan_listings", "cleaning_summary", "train_and_evaluate", "price_requests_batch",
+                "score_request_stream", "model_scorecard", "grid_search"):
+        assert job in names
+    assert "read_stream" not in names
