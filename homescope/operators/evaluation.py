@@ -72,8 +72,16 @@ def error_summary(scored: DataFrame, by=(), approx: bool = False,
         med, p95 = approx_quantile_columns("abs_error", [0.5, 0.95], accuracy)
         out = res.groupBy(*by).agg(*aggs, med.alias("median_abs_error"), p95.alias("p95_abs_error"))
     else:
-        stats = res.groupBy(*by).agg(*aggs)
-        qs = exact_quantiles(res, "abs_error", [0.5, 0.95], by=by)
+        grouped = res.groupBy(*by).agg(
+            *aggs, F.count("abs_error").alias("_n_abs"), F.min("abs_error").alias("_min_abs"),
+        )
+        collected = grouped.collect()
+        known = {
+            tuple(r[c] for c in by): (int(r["_n_abs"]), r["_min_abs"], r["max_abs_error"])
+            for r in collected
+        }
+        stats = scored.sparkSession.createDataFrame(collected, grouped.schema).drop("_n_abs", "_min_abs")
+        qs = exact_quantiles(res, "abs_error", [0.5, 0.95], by=by, stats=known)
         if by:
             spark = scored.sparkSession
             schema = res.select(*by).schema
