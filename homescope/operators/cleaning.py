@@ -28,8 +28,6 @@ LUXURY_FRACTION = 0.75
 # larger ones are joined as a lookup table.
 LITERAL_VOCABULARY_LIMIT = 10_000
 
-PARSED_COLUMNS = ("listing_id", "price", "beds", "baths", "sqft", "days_on_market", "status")
-
 PREPROCESSED_COLUMNS = (
     "listing_id", "price", "beds", "baths", "sqft", "days_on_market", "status",
     "price_per_sqft", "bed_bath_ratio", "total_rooms", "sqft_per_room", "is_new_listing",
@@ -114,7 +112,7 @@ def derive_features(parsed: DataFrame) -> DataFrame:
     return add_size_category(add_market_timing(add_listing_ratios(parsed)))
 
 
-def is_complete(df: DataFrame | None = None):
+def is_complete():
     """Predicate of a usable row: price, beds, baths and sqft all present."""
     cond = F.lit(True)
     for c in REQUIRED:

@@ -114,3 +114,16 @@ def test_no_infinite_or_nan_features(spark):
         for v in r.asDict().values():
             if isinstance(v, float):
                 assert math.isfinite(v)
+
+
+def test_column_helpers_agree_with_listing_parser(spark):
+    from homescope.functions import coerce_numeric, parse_currency, parse_days
+
+    texts = [" $450,000 ", "1,800", "12 days", "Listed", " 12", "1e999", "NaN", None, "-2", "3."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", parse_currency("t").alias("p"), coerce_numeric("t").alias("n"),
+                    parse_days("t").alias("d")).orderBy("i").collect()
+    rows = [(i, t, t, t, t, t, "ACTIVE") for i, t in enumerate(texts)]
+    parsed = cleaning.parse_listing_fields(spark.createDataFrame(rows, SCHEMA)).orderBy("listing_id").collect()
+    for g, p in zip(got, parsed):
+        assert (g["p"], g["n"], g["d"]) == (p["price"], p["beds"], p["days_on_market"])
