@@ -29,11 +29,16 @@ from homescope.session import materialize
 
 FEATURES_COL = "features"
 LABEL_COL = "price"
-# Training rows per partition of the fitting table. Spark's forest aggregates
-# per-partition split statistics for every open node, so partitions should be
-# large: too many small ones multiply that shuffle.
-ROWS_PER_PARTITION = 250_000
-MAX_TRAINING_PARTITIONS = 20_000
+# Layout of the fitting table. Spark's forest shuffles per-partition split
+# statistics for every open node in each pass, so large tables get large
+# partitions (about a million rows, at most 4,000 partitions); small tables
+# still get up to 8 partitions of at least 10,000 rows so fits use several
+# cores. The count depends only on the row count, which keeps forests
+# repeatable for the same data and seed.
+ROWS_PER_PARTITION = 1_000_000
+MAX_TRAINING_PARTITIONS = 4_000
+SMALL_TABLE_PARTITIONS = 8
+MIN_ROWS_PER_PARTITION = 10_000
 # Stands for an unlimited depth; Spark's forest accepts at most 30.
 UNLIMITED_DEPTH = 30
 
@@ -83,7 +88,9 @@ def assemble(df: DataFrame, features=MODEL_FEATURES, out: str = FEATURES_COL) ->
 
 
 def training_partitions(n_rows: int) -> int:
-    return max(1, min(MAX_TRAINING_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    small = min(SMALL_TABLE_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
+    large = min(MAX_TRAINING_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    return max(1, small, large)
 
 
 def training_table(df: DataFrame, features=MODEL_FEATURES, key: str = "listing_id",
