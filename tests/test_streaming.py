@@ -71,3 +71,22 @@ def test_band_stream_equals_batch(spark, small_dir):
     batch = streams.band_stream(spark.read.schema(TREE_PREDICTIONS_SCHEMA).parquet(path))
     cols = ["request_id", "n_trees", "predicted_price", "price_text", "std_text"]
     assert _multiset(streamed, cols) == _multiset(batch, cols)
+
+
+def test_score_stream_resumes_and_equals_batch(spark, requests, small_dir, scratch):
+    from homescope.operators.training import ForestParams
+    from homescope.plans import model_pipeline
+    from homescope.plans.request_jobs import price_request_table
+    from homescope.sources import read_listings
+
+    model = model_pipeline.train_price_model(
+        read_listings(spark, small_dir), params=ForestParams(num_trees=12, max_depth=6)).model
+    source = os.path.join(scratch, "source")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for write in _stage(spark, requests, source, 2):
+        write()
+        stream = spark.readStream.schema(PRICE_REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+        streams.run_score_stream(model, stream, out, ckpt).awaitTermination()
+    batch = price_request_table(model, requests)
+    cols = ["request_id", "error_kind", "error_field", "predicted_price", "price_text", "std_text"]
+    assert _multiset(spark.read.parquet(out), cols) == _multiset(batch, cols)
