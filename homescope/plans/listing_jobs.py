@@ -34,10 +34,12 @@ def preview_listings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing row with price, beds, baths, sqft and days on market read as numbers."""
     return cleaning.parse_listing_fields(read_listings(spark, data_dir))
 
 
 def listing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per sqft, bed/bath ratio, rooms, sqft per room and size interactions of every row."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     return cleaning.add_listing_ratios(parsed).select(
         "listing_id", "price_per_sqft", "bed_bath_ratio", "total_rooms", "sqft_per_room",
@@ -46,6 +48,7 @@ def listing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New-listing flag and log of days on market of every row."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     return cleaning.add_market_timing(parsed).select(
         "listing_id", "days_on_market", "is_new_listing", "days_on_market_log"
@@ -53,6 +56,7 @@ def market_timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size label and ordinal code of every row from its living area."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     return cleaning.add_size_category(parsed).select(
         "listing_id", "sqft", "size_category", "size_category_encoded"
@@ -75,6 +79,7 @@ def luxury_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_luxury_threshold(spark: SparkSession, data_dir: str,
                             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """The luxury threshold from one percentile_approx pass, for very large tables."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     stats = parsed.agg(
         F.percentile_approx("price", 0.75, accuracy).alias("p75"), F.count("price").alias("n")
@@ -91,46 +96,56 @@ def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, feature-enriched listing rows; incomplete rows dropped after learning statistics."""
     rows, _ = cleaning.preprocess_listings(read_listings(spark, data_dir))
     return rows
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed and kept by cleaning, and what the kept listings cost (exact median)."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     return profiling.cleaning_summary(parsed)
 
 
 def approx_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning summary with an approximate median, one pass over the table."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
     return profiling.cleaning_summary(parsed, approx=True)
 
 
 def describe_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of cleaned prices."""
     return profiling.describe_column(cleaning.clean_listings(read_listings(spark, data_dir)), "price")
 
 
 def approx_describe_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price summary with approximate quartiles, one pass over the table."""
     kept = cleaning.clean_listings(read_listings(spark, data_dir))
     return profiling.describe_column(kept, "price", approx=True)
 
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min and max of beds, baths, sqft and days on market over cleaned listings."""
     return profiling.column_ranges(cleaning.clean_listings(read_listings(spark, data_dir)))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per exact status value, ranked by count."""
     return profiling.value_counts(cleaning.clean_listings(read_listings(spark, data_dir)), "status")
 
 
 def size_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per size class, empty classes included, ranked by count."""
     return profiling.category_counts(cleaning.clean_listings(read_listings(spark, data_dir)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations among price and ten listing features."""
     return profiling.correlation_matrix(cleaning.clean_listings(read_listings(spark, data_dir)))
 
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by the absolute value of their correlation with price."""
     kept = cleaning.clean_listings(read_listings(spark, data_dir))
     return profiling.target_correlations(profiling.correlation_matrix(kept, rows=["price"]))
 
@@ -174,16 +189,19 @@ def _prepared(spark: SparkSession, data_dir: str):
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and non-null count of each model feature over cleaned listings."""
     rows, _ = cleaning.preprocess_listings(read_listings(spark, data_dir))
     return preparation.medians_frame(spark, preparation.feature_medians(rows))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of the model features, one grouped pass."""
     rows, _ = cleaning.preprocess_listings(read_listings(spark, data_dir))
     return preparation.approx_feature_medians(rows)
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows: the features in training order with gaps filled by their medians."""
     _, prepared, _ = _prepared(spark, data_dir)
     return prepared
 
@@ -199,6 +217,7 @@ def _model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The equal-frequency price stratum of every model row."""
     return sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
 
 
@@ -225,11 +244,13 @@ def approx_price_quantile_bins(spark: SparkSession, data_dir: str,
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact, reproducible 80/20 train/test split of the model rows by price stratum."""
     binned = sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
     return sampling.stratified_split(materialize(binned)).select("listing_id", "price", "price_bin", "split")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validation fold of every training row, folds of near-equal size."""
     binned = sampling.quantile_bins(_model_prices(spark, data_dir)).select("listing_id", "price", "price_bin")
     split = materialize(sampling.stratified_split(materialize(binned)))
     train = split.where(F.col("split") == "train")

@@ -15,6 +15,7 @@ TEXT_COLUMNS = ("price_text", "low_text", "high_text", "std_text")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request typed field by field, with its first missing or invalid field and range flag."""
     return scoring.validate_requests(read_price_requests(spark, data_dir))
 
 
@@ -66,6 +67,7 @@ def price_request_table(model, requests: DataFrame) -> DataFrame:
 
 
 def price_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request validated, priced with the trained model and formatted; bad rows get NULLs."""
     run = model_pipeline.default_run(read_listings(spark, data_dir))
     return price_request_table(run.model, read_price_requests(spark, data_dir))
 
@@ -78,5 +80,6 @@ def prediction_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar text for the price, band and spread of every non-empty stored per-tree array."""
     band = prediction_band(spark, data_dir).where(F.col("n_trees") > 0)
     return scoring.format_estimates(band).select("request_id", *TEXT_COLUMNS)

@@ -21,30 +21,36 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAPE of each model version on its test rows, skipping zero actual prices."""
     return evaluation.mape(_test_rows(spark, data_dir), by=BY_MODEL)
 
 
 def valuation_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed, absolute and percentage error of every stored estimate."""
     return evaluation.residuals(read_valuations(spark, data_dir)).select(
         "valuation_id", "model_version", "split", "actual", "predicted", "error", "abs_error", "pct_error"
     )
 
 
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias, exact median / 95th-percentile / max absolute error and MAPE per model version."""
     return evaluation.error_summary(_test_rows(spark, data_dir), by=BY_MODEL)
 
 
 def approx_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error summary with approximate percentiles, one grouped pass."""
     return evaluation.error_summary(_test_rows(spark, data_dir), by=BY_MODEL, approx=True)
 
 
 def price_range_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five equal-width price ranges of each model version's test rows."""
     return evaluation.price_range_bins(_test_rows(spark, data_dir), by=BY_MODEL).select(
         "valuation_id", "model_version", "actual", "price_range"
     )
 
 
 def error_by_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAPE and row count per non-empty price range of each model version."""
     return evaluation.error_by_price_range(_test_rows(spark, data_dir), by=BY_MODEL).select(
         "model_version", "price_range", "range_order", "n", "mape"
     )

@@ -77,6 +77,7 @@ def _drain(query) -> None:
 
 
 def run_validate_stream(requests: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Start a stream appending validated requests to ``output``."""
     return append_to_files(scoring.validate_requests(requests), output, checkpoint, available_now)
 
 
@@ -88,6 +89,7 @@ def run_score_stream(model, requests: DataFrame, output: str, checkpoint: str, a
 
 
 def band_stream(tree_predictions: DataFrame) -> DataFrame:
+    """Per-tree arrays turned into estimates, bands and text (NULL text for empty arrays)."""
     banded = scoring.band_from_tree_predictions(tree_predictions)
     texts = scoring.format_estimates(banded)
     return texts.select(
@@ -97,10 +99,12 @@ def band_stream(tree_predictions: DataFrame) -> DataFrame:
 
 
 def run_band_stream(tree_predictions: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Start a stream appending banded estimates to ``output``."""
     return append_to_files(band_stream(tree_predictions), output, checkpoint, available_now)
 
 
 def outcome_counts(validated: DataFrame) -> DataFrame:
+    """Rows per (error_kind, error_field) outcome and valid rows out of the form's ranges."""
     return validated.groupBy("error_kind", "error_field").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if((~F.col("in_range")) & F.col("error_kind").isNull()).alias("out_of_range"),
@@ -133,12 +137,14 @@ def latest_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def validate_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests validated as they arrive; the drained output of a fresh run."""
     output, ckpt = _fresh_folders(spark, "validate-requests")
     _drain(run_validate_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
     return spark.read.parquet(output)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests priced as they arrive with a model trained once before the stream."""
     model = model_pipeline.default_run(read_listings(spark, data_dir)).model
     output, ckpt = _fresh_folders(spark, "score-requests")
     _drain(run_score_stream(model, read_stream(spark, data_dir, "price_requests"), output, ckpt))
@@ -146,12 +152,14 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_band_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-tree predictions turned into estimates as they are produced."""
     output, ckpt = _fresh_folders(spark, "prediction-band")
     _drain(run_band_stream(read_stream(spark, data_dir, "tree_predictions"), output, ckpt))
     return spark.read.parquet(output)
 
 
 def request_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running request outcome counts, restart-safe; the newest count of each group."""
     output, ckpt = _fresh_folders(spark, "request-error-counts")
     _drain(run_error_count_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
     return latest_counts(spark, output)
