@@ -22,6 +22,22 @@ CORRELATION_COLUMNS = (
 RANGE_COLUMNS = ("beds", "baths", "sqft", "days_on_market")
 
 
+def preview(df: DataFrame, n: int = 5, key: str = "listing_id", cols=None) -> DataFrame:
+    """The n rows with the smallest ``key`` plus the table's row and column counts.
+
+    The head is a top-n (TakeOrderedAndProject), not a full sort; the counts
+    come from one more pass.
+    """
+    n_rows = df.count()
+    n_columns = len(df.columns)
+    cols = list(cols or df.columns)
+    head = df.select(*cols).orderBy(key, *[c for c in cols if c != key]).limit(n)
+    return head.withColumns({
+        "n_rows": F.lit(n_rows).cast("long"),
+        "n_columns": F.lit(n_columns).cast("int"),
+    })
+
+
 def cleaning_summary(parsed: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Rows removed and kept by cleaning, and min, max, mean and median kept price.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from homescope.operators import cleaning, preparation, profiling, sampling
 from homescope.operators.quantiles import DEFAULT_ACCURACY
+from homescope import sources
 from homescope.sources import read_listings
 from homescope.session import materialize
 
@@ -19,18 +20,12 @@ PREVIEW_COLUMNS = ("listing_id", "mls_number", "price", "beds", "baths", "sqft",
 
 def scan_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored listing row and column, as stored, with the declared raw schema."""
-    return read_listings(spark, data_dir)
+    return sources.scan_listings(spark, data_dir)
 
 
 def preview_listings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The n rows with the smallest listing_id, with the table's row and column counts."""
-    raw = read_listings(spark, data_dir)
-    n_rows = raw.count()
-    head = raw.select(*PREVIEW_COLUMNS).orderBy("listing_id", *PREVIEW_COLUMNS[1:]).limit(n)
-    return head.withColumns({
-        "n_rows": F.lit(n_rows).cast("long"),
-        "n_columns": F.lit(len(raw.columns)).cast("int"),
-    })
+    return profiling.preview(read_listings(spark, data_dir), n, cols=PREVIEW_COLUMNS)
 
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
