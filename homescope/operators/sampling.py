@@ -105,8 +105,9 @@ def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segmen
 
     ``cuts[group]`` lists ascending rank cuts: a cut c sends the c smallest
     rows of the group to earlier segments. Each row gets ``out`` = the number
-    of cuts it lies after. Rows tying on ``key`` at a cut are ordered by a
-    window over only those rows.
+    of cuts it lies after. Rows tying on ``key`` at a cut (copies of one
+    listing) are numbered by ``spread_copies``; only the few distinct tied
+    rows are ordered, by a window over those rows alone.
     """
     by = tuple(by)
     wanted = {g: sorted(cs) for g, cs in cuts.items()}
@@ -158,13 +159,19 @@ def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segmen
     # spread_copies, then order distinct tied rows by a content hash; only
     # the handful of distinct tied rows is ever windowed.
     tied = spread_copies(joined.where(is_tie).drop("_cuts"), out="_copy", count_col="_n_copies")
-    content = [c for c in df.columns]
-    tied = tied.withColumn("_content", F.xxhash64(*[F.col(c) for c in content]))
-    distinct = tied.where(F.col("_copy") == 0).select(*by, key, "_content", "_n_copies")
-    w = Window.partitionBy(*[F.col(c) for c in by], F.col(key)).orderBy("_content").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = distinct.withColumn("_offset", F.coalesce(F.sum("_n_copies").over(w), F.lit(0))).drop("_n_copies")
-    ranked = attach(tied, offsets, [*by, key, "_content"], how="inner").withColumn(
+    content = list(df.columns)
+    distinct = tied.where(F.col("_copy") == 0).select(
+        *[F.col(c).alias(f"_d_{c}") for c in content], "_n_copies",
+        F.xxhash64(*[F.col(c) for c in content]).alias("_content"),
+    )
+    w = Window.partitionBy(*[F.col(f"_d_{c}") for c in (*by, key)]).orderBy(
+        "_content", *[F.col(f"_d_{c}") for c in content]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = distinct.withColumn("_offset", F.coalesce(F.sum("_n_copies").over(w), F.lit(0))).drop(
+        "_n_copies", "_content")
+    same_row = F.lit(True)
+    for c in content:
+        same_row = same_row & tied[c].eqNullSafe(offsets[f"_d_{c}"])
+    ranked = attach(tied, offsets, same_row, how="inner").drop(*[f"_d_{c}" for c in content]).withColumn(
         "_tie_rank", F.col("_offset") + F.col("_copy") + 1)
     ranked = ranked.join(F.broadcast(cut_df), _cut_condition(ranked, cut_df, by), "left").drop(
         *[f"_g_{c}" for c in by])
