@@ -102,3 +102,10 @@ def test_save_and_load_round_trip(run, spark, small_dir, scratch):
     b = price_request_table(loaded, requests).select("request_id", "predicted_price", "prediction_std")
     key = lambda t: (t[0], t[1] is None, t[1] or 0.0)
     assert sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
+
+
+def test_pricing_is_one_narrow_stage(run, spark, small_dir):
+    out = price_request_table(run.model, read_price_requests(spark, small_dir))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "EvalPython" not in plan
