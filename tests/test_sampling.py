@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from homescope.operators import sampling
@@ -88,3 +90,16 @@ def test_hot_copies_split_exactly(spark):
     assert sizes == sampling.fold_sizes(300, k)
     split = sampling.stratified_split(sampling.quantile_bins(df))
     assert split.where("split = 'test'").count() == 60
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(0, 30), min_size=20, max_size=80))
+def test_bins_match_pandas_qcut(spark, prices):
+    import pandas as pd
+
+    df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(prices)], "listing_id long, price double")
+    got = {r["listing_id"]: r["price_bin"] for r in sampling.quantile_bins(df).collect()}
+    q = sampling.quantile_bin_count(len(prices))
+    expected = pd.qcut(pd.Series(prices, dtype=float), q=q, labels=False, duplicates="drop")
+    # When every edge merges into one, pandas labels nothing; that is a single stratum, bin 0.
+    assert [got[i] for i in range(len(prices))] == [0 if pd.isna(v) else int(v) for v in expected]
