@@ -103,3 +103,28 @@ def test_bins_match_pandas_qcut(spark, prices):
     expected = pd.qcut(pd.Series(prices, dtype=float), q=q, labels=False, duplicates="drop")
     # When every edge merges into one, pandas labels nothing; that is a single stratum, bin 0.
     assert [got[i] for i in range(len(prices))] == [0 if pd.isna(v) else int(v) for v in expected]
+
+
+def test_split_selects_lowest_keys_brute_force(spark):
+    import hashlib
+
+    # Made-up rows: 120 listings, one of them repeated 40 times.
+    rows = [(i, float((i * 7) % 23)) for i in range(120)] + [(55, float((55 * 7) % 23))] * 40
+    df = spark.createDataFrame(rows, "listing_id long, price double").repartition(6)
+    binned = sampling.quantile_bins(df)
+    got = sorted((r["listing_id"], r["split"]) for r in sampling.stratified_split(binned).collect())
+
+    bins = {r["listing_id"]: r["price_bin"] for r in binned.select("listing_id", "price_bin").distinct().collect()}
+    sizes = {}
+    for lid, _ in rows:
+        sizes[bins[lid]] = sizes.get(bins[lid], 0) + 1
+    quotas = sampling.largest_remainder_quotas(sizes, math.ceil(0.2 * len(rows)))
+
+    def key(lid):
+        return int(hashlib.md5(f"42:split:{lid}".encode()).hexdigest()[:15], 16)
+
+    expected = []
+    for b, quota in quotas.items():
+        members = sorted((key(lid), lid) for lid, _ in rows if bins[lid] == b)
+        expected += [(lid, "test" if i < quota else "train") for i, (_, lid) in enumerate(members)]
+    assert got == sorted(expected)
