@@ -128,3 +128,23 @@ def test_split_selects_lowest_keys_brute_force(spark):
         members = sorted((key(lid), lid) for lid, _ in rows if bins[lid] == b)
         expected += [(lid, "test" if i < quota else "train") for i, (_, lid) in enumerate(members)]
     assert got == sorted(expected)
+
+
+def test_folds_follow_key_order_brute_force(spark):
+    import hashlib
+
+    # Made-up training rows with one listing repeated.
+    rows = [(i, 1.0) for i in range(53)] + [(9, 1.0)] * 6
+    df = spark.createDataFrame(rows, "listing_id long, price double").repartition(4)
+    k = 4
+    got = sorted((r["listing_id"], r["fold"]) for r in sampling.assign_folds(df, k).collect())
+
+    def key(lid):
+        return int(hashlib.md5(f"42:fold:{lid}".encode()).hexdigest()[:15], 16)
+
+    order = sorted((key(lid), lid) for lid, _ in rows)
+    sizes = sampling.fold_sizes(len(rows), k)
+    bounds = [sum(sizes[:j]) for j in range(k + 1)]
+    expected = [(lid, next(j for j in range(k) if bounds[j] <= r < bounds[j + 1]))
+                for r, (_, lid) in enumerate(order)]
+    assert got == sorted(expected)
