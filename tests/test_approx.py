@@ -62,8 +62,11 @@ def test_approx_feature_medians(spark, small_dir):
     approx = {r["feature"]: r for r in listing_jobs.approx_feature_medians(spark, small_dir).collect()}
     exact = {r["feature"]: r for r in listing_jobs.feature_medians(spark, small_dir).collect()}
     assert set(approx) == set(exact)
+    rows, _ = cleaning.preprocess_listings(read_listings(spark, small_dir))
     for f, r in approx.items():
         assert r["non_null"] == exact[f]["non_null"]
+        values = [float(v[0]) for v in rows.select(f).collect() if v[0] is not None]
+        assert _rank_ok(values, r["median"], 0.5)
 
 
 def test_approx_error_summary(spark, small_dir):
