@@ -94,15 +94,30 @@ def test_hot_copies_split_exactly(spark):
 
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=20, max_size=80))
-def test_bins_match_pandas_qcut(spark, prices):
+def test_bins_match_pandas_cut_at_exact_edges(spark, prices):
     import pandas as pd
 
     df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(prices)], "listing_id long, price double")
     got = {r["listing_id"]: r["price_bin"] for r in sampling.quantile_bins(df).collect()}
+    from fractions import Fraction
+
     q = sampling.quantile_bin_count(len(prices))
-    expected = pd.qcut(pd.Series(prices, dtype=float), q=q, labels=False, duplicates="drop")
-    # When every edge merges into one, pandas labels nothing; that is a single stratum, bin 0.
-    assert [got[i] for i in range(len(prices))] == [0 if pd.isna(v) else int(v) for v in expected]
+    values = sorted(prices)
+
+    def quantile(f):
+        h = f * (len(values) - 1)
+        lo = int(h)
+        hi = min(lo + 1, len(values) - 1)
+        return float(values[lo] + (h - lo) * (values[hi] - values[lo]))
+
+    # Edges at exact fractions i / q (pandas' own qcut rounds i / q * 100 first).
+    edges = sorted({quantile(Fraction(i, q)) for i in range(q + 1)})
+    if len(edges) < 2:
+        expected = [0] * len(prices)
+    else:
+        cut = pd.cut(pd.Series(prices, dtype=float), bins=edges, labels=False, include_lowest=True)
+        expected = [int(v) for v in cut]
+    assert [got[i] for i in range(len(prices))] == expected
 
 
 def test_split_selects_lowest_keys_brute_force(spark):
