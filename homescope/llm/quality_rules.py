@@ -87,7 +87,8 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> str:
     for rule in rules:
         bounds = [f"({rule.measure}) >= {rule.low}"] * (rule.low is not None) + [f"({rule.measure}) <= {rule.high}"] * (rule.high is not None)
         failed.append(f"CASE WHEN NOT coalesce({' AND '.join(bounds)}, true) THEN '{rule.name}' END")
-    return f"array_compact(array({', '.join(failed)}))"
+    # The partition's number makes the expression one that Spark won't move into a filter, where all measures would be computed again.
+    return f"CASE WHEN spark_partition_id() >= 0 THEN array_compact(array({', '.join(failed)})) END"
 
 
 def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
