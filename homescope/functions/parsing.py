@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 # A number: optional surrounding spaces, an optional sign, digits with an
 # optional point and fraction (or a point and digits), an optional exponent.
-# 'NaN', 'inf', hex floats and suffixed forms such as '3d' are not numbers.
-NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+# 'NaN', 'inf', hex floats and suffixed forms such as '3d' are not numbers, nor is
+# text that ends in a line break (which $ would let through, so the end is \z).
+NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # A whole number: optional surrounding spaces, an optional sign, digits.
-WHOLE_PATTERN = r"^ *[+-]?[0-9]+ *$"
+WHOLE_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 INF = float("inf")
 

@@ -49,9 +49,11 @@ class ListingState:
         return len(self.status_codes)
 
 
-def parse_listing_fields(raw: DataFrame) -> DataFrame:
+def parse_listing_fields(raw: DataFrame, keep=()) -> DataFrame:
     """Typed listing fields; unparsable text becomes NULL (days become 0).
 
+    Columns named in ``keep`` are passed on as they are.
+
     Parsing runs in three projections (trimmed text, matched number, finite
     number) so each intermediate is computed once per row even when the raw
     fields are themselves expressions; Catalyst keeps such projections apart
@@ -65,6 +67,7 @@ def parse_listing_fields(raw: DataFrame) -> DataFrame:
         F.trim(F.col("sqft").cast("string")).alias("_sqft"),
         F.col("days_on_market").cast("string").alias("_days_raw"),
         F.col("status"),
+        *keep,
     )
     numbers = text.select(
         "listing_id",
@@ -72,12 +75,14 @@ def parse_listing_fields(raw: DataFrame) -> DataFrame:
         F.when(F.col("_days_raw") == F.lit("Listed"), F.lit(0.0))
         .otherwise(number_or_null(F.trim("_days_raw"))).alias("_days_n"),
         "status",
+        *keep,
     )
     return numbers.select(
         "listing_id",
         *[finite(f"_{c}_n").alias(c) for c in ("price", "beds", "baths", "sqft")],
         F.coalesce(finite("_days_n"), F.lit(0.0)).alias("days_on_market"),
         "status",
+        *keep,
     )
 
 

@@ -168,7 +168,7 @@ class SearchResult:
 
 
 def grid_search(table: DataFrame, candidates: list, fold_col: str = "tuning_fold",
-                folds: int | None = None, parallelism: int = 4, refit: bool = True) -> SearchResult:
+                folds: int | None = None, parallelism: int = 4) -> SearchResult:
     """Exhaustive search for the lowest cross-validated MSE.
 
     Candidates are scored on the same folds. The winner (ties to the earliest
@@ -190,7 +190,7 @@ def grid_search(table: DataFrame, candidates: list, fold_col: str = "tuning_fold
         estimator=base, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
         foldCol=fold_col, parallelism=parallelism, collectSubModels=False,
     )
-    model = cv.fit(table) if refit else None
+    model = cv.fit(table)
     scores = [float(s) for s in model.avgMetrics]
     best = min(range(len(scores)), key=lambda i: (scores[i], i))
     return SearchResult(list(candidates), scores, best, model.bestModel, folds)
@@ -220,6 +220,7 @@ class PriceModel:
             self.squares.write().overwrite().save(f"{base}/squares")
         state = {
             "features": list(self.features),
+            "has_squares": self.squares is not None,
             "params": asdict(self.params),
             "luxury_threshold": self.listing_state.luxury_threshold,
             "status_codes": self.listing_state.status_codes,
@@ -237,10 +238,7 @@ class PriceModel:
         base = path.rstrip("/")
         state = json.loads(spark.read.text(f"{base}/state").first()[0])
         forest = RandomForestRegressionModel.load(f"{base}/forest")
-        try:
-            squares = RandomForestRegressionModel.load(f"{base}/squares")
-        except Exception:
-            squares = None
+        squares = RandomForestRegressionModel.load(f"{base}/squares") if state["has_squares"] else None
         return cls(
             forest=forest, squares=squares, features=tuple(state["features"]),
             params=ForestParams(**state["params"]),

@@ -255,3 +255,28 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         "listing_id", F.col("fold").cast("int"), F.lit(k).cast("int").alias("folds")
     )
 
+
+
+def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct listing row once, with the number of exact copies removed.
+
+    Rows are counted before the shuffle, so a row repeated at will costs one row per task.
+    """
+    raw = read_listings(spark, data_dir)
+    return raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("copies_removed"))
+
+
+def price_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and interquartile range of cleaned asking prices per postal code.
+
+    Equal prices of a code are counted first, so a code that holds a large share of all
+    rows costs as much as its distinct prices.
+    """
+    rows = cleaning.drop_incomplete(cleaning.parse_listing_fields(read_listings(spark, data_dir), keep=("postal_code",)))
+    counts = rows.groupBy("postal_code", "price").agg(F.count("*").alias("n"))
+    quartiles = F.percentile("price", [0.25, 0.5, 0.75], F.col("n"))
+    out = counts.groupBy("postal_code").agg(F.sum("n").alias("n"), quartiles.alias("q"))
+    return out.select(
+        "postal_code", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("median_price"),
+        F.col("q")[2].alias("p75"), (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
+    )

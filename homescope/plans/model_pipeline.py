@@ -15,8 +15,10 @@ model" trains it once.
 from __future__ import annotations
 
 import threading
+from collections import OrderedDict
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +39,23 @@ class ModelRun:
     extra: dict = field(default_factory=dict)
 
 
-_RUNS: dict = {}
+# The latest training runs, and a lock for each run that is under way.
+MAX_RUNS = 8
+_RUNS: OrderedDict = OrderedDict()
+_RUN_LOCKS: dict = {}
 _LOCK = threading.Lock()
 
 
 def _run_key(raw: DataFrame, params: ForestParams, features, tune: bool):
-    """Identity of a training run: session, input files, plan, settings."""
-    try:
-        files = tuple(sorted(raw.inputFiles()))
-    except Exception:
-        files = ()
+    """Identity of a training run: session, input files and their state, plan, settings."""
+    files = tuple(sorted(raw.inputFiles()))
+    if files:
+        try:
+            state = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        except AnalysisException:  # derived rows, whose plan names their source
+            state = None
+        if state is not None:
+            files = tuple(sorted(tuple(r) for r in state.distinct().collect()))
     return (id(raw.sparkSession), files, raw.semanticHash(), params, tuple(features), tune)
 
 
@@ -76,13 +85,23 @@ def model_metrics(scored: DataFrame) -> dict:
 def train_price_model(raw: DataFrame, params: ForestParams = ForestParams(),
                       features=MODEL_FEATURES, tune: bool = False,
                       cv_parallelism: int = 5, search_parallelism: int = 8) -> ModelRun:
-    """Train (once per session and input) and evaluate the price model."""
+    """Train (once per session and input) and evaluate the price model.
+
+    Input files count as other input once their size or time changes.
+    """
     key = _run_key(raw, params, features, tune)
     with _LOCK:
-        if key in _RUNS:
-            return _RUNS[key]
-        run = _train(raw, params, tuple(features), tune, cv_parallelism, search_parallelism)
-        _RUNS[key] = run
+        own = _RUN_LOCKS.setdefault(key, threading.Lock())
+    with own:
+        with _LOCK:
+            run = _RUNS.get(key)
+        if run is None:
+            run = _train(raw, params, tuple(features), tune, cv_parallelism, search_parallelism)
+        with _LOCK:
+            _RUNS[key] = run
+            _RUNS.move_to_end(key)
+            while len(_RUNS) > MAX_RUNS:
+                _RUN_LOCKS.pop(_RUNS.popitem(last=False)[0], None)
         return run
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homescope.operators import evaluation
-from homescope.sources import read_valuations
+from homescope.sources import read_table, read_valuations
 
 BY_MODEL = ("model_version",)
 
@@ -81,3 +81,21 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_version", "train_mse", "train_r2", "test_n", "test_mse", "test_r2", "test_mae",
         "test_mape", "bias", "median_abs_error", "p95_abs_error", "max_abs_error",
     )
+
+
+def model_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out bias and MAPE of each model version per month (UTC) in which it scored homes.
+
+    Hold-out rows are the test rows of the stored valuations and all later sales.
+    ``mape_change`` is against the version's earliest month.
+    """
+    tested = _test_rows(spark, data_dir).select("model_version", "scored_at", "predicted", "actual")
+    sold = read_table(spark, data_dir, "sale_valuations").select("model_version", "scored_at", "predicted", F.col("sale_price").alias("actual"))
+    utc = F.to_utc_timestamp("scored_at", F.current_timezone())
+    error = F.col("predicted") - F.col("actual")
+    months = tested.union(sold).groupBy("model_version", F.trunc(utc, "month").alias("month")).agg(
+        F.count("*").alias("n"), F.avg(error).alias("bias"),
+        (100 * F.avg(F.when(F.col("actual") != 0, F.abs(error / F.nullif("actual", F.lit(0.0)))))).alias("mape"),
+    )
+    first = F.first("mape").over(Window.partitionBy("model_version").orderBy("month"))
+    return months.withColumn("mape_change", F.col("mape") - first)
