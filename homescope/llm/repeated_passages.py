@@ -1,7 +1,7 @@
 """Repeated passages: every string of some length that occurs earlier in the corpus is cut out.
 
 Strings are compared by suffix arrays that the difference-cover algorithm sorts. A
-string goes to the task that its least 16-byte gram names, so equal strings meet,
+string goes to the task that its least gram of a few bytes names, so equal strings meet,
 and text whose grams occur once in the corpus is never moved.
 """
 
@@ -20,6 +20,7 @@ from homescope.llm.words import text_runs
 from homescope.session import attach, materialize
 
 LENGTH = 100
+#: Bytes of a gram, a multiple of 8. Shorter ones repeat by chance, longer ones name fewer strings each.
 GRAM = 16
 #: Strings of one gram that a row holds at most.
 ROW_STRINGS = 128
@@ -28,7 +29,7 @@ GRAM_ROWS = 20_000
 #: Bytes that one suffix array covers, unless one gram has more. The algorithm's keys allow 2**21 - 8.
 ARRAY_BYTES = 1_000_000
 #: Repeated grams, and documents with repeats, that are broadcast; beyond it the joins shuffle.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 4_000_000
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 RUNS = "doc_id long, start long, n int, gram long, bytes binary, copy boolean"
@@ -42,8 +43,11 @@ def _loads(data: np.ndarray) -> np.ndarray:
 def _least_grams(data: np.ndarray, length: int) -> np.ndarray:
     """For the string of ``length`` bytes from each place on, the least fingerprint of its grams."""
     loads = _loads(data)
-    least = (loads[:-8] * _A ^ loads[8:]) * _B
-    least ^= least >> np.uint64(29)
+    n = len(data) - GRAM + 1
+    least = loads[:n].copy()
+    for k in range(8, GRAM, 8):
+        least = (least * _A ^ loads[k : k + n]) * _B
+        least ^= least >> np.uint64(29)
     least *= _A
     window, size = length - GRAM + 1, 1
     while 2 * size <= window:
@@ -275,15 +279,19 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
     counts = texts.mapInArrow(_count_grams(length), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n_rows")).where("n_rows > 1")
     counts = materialize(counts)
-    rows = attach(texts.mapInArrow(_rows(length), RUNS), counts, "gram", "inner", BROADCAST_ROWS)
+    rows = attach(texts.mapInArrow(_rows(length), RUNS), counts.select("gram"), "gram", "left_semi", BROADCAST_ROWS)
     total, most = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
     buckets = max(1, (total or 0) // 20_000)
-    usual = rows.where(F.col("copy") | (F.col("n_rows") <= GRAM_ROWS))
+    usual = rows
+    if (most or 0) > GRAM_ROWS:
+        frequent = counts.where(F.col("n_rows") > GRAM_ROWS).select("gram", F.lit(True).alias("frequent"))
+        rows = attach(rows, frequent, "gram", "left", BROADCAST_ROWS)
+        usual = rows.where(F.col("copy") | F.col("frequent").isNull())
     bucket = F.pmod(F.xxhash64(F.when(F.col("copy"), F.col("start") + F.col("doc_id")).otherwise(F.col("gram"))), F.lit(buckets))
     found = usual.select(bucket.alias("bucket"), "doc_id", "start", "n", "gram", "bytes", "copy").groupBy("bucket").applyInArrow(_compare(length), "doc_id long, start long, end long")
     if (most or 0) > GRAM_ROWS:
-        frequent = rows.where(~F.col("copy") & (F.col("n_rows") > GRAM_ROWS)).select("doc_id", "start", "n", "gram", "bytes")
-        strings = materialize(frequent.mapInArrow(_fingerprints(length), "a long, b long, doc_id long, start long"))
+        others = rows.where("frequent AND NOT copy").select("doc_id", "start", "n", "gram", "bytes")
+        strings = materialize(others.mapInArrow(_fingerprints(length), "a long, b long, doc_id long, start long"))
         first = strings.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
         later = strings.join(first, ["a", "b"]).where("first < struct(doc_id, start)")
         found = found.union(later.select("doc_id", "start", (F.col("start") + length).alias("end")))
