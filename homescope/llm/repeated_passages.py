@@ -80,11 +80,34 @@ def gram_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return starts, sizes, least[starts]
 
 
+def _may_repeat(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Whether a run may hold equal strings; False is certain.
+
+    If two strings of a run are equal, the later one has the bytes at the run's last place, so the
+    earlier one has them too, at an earlier place of the run. A run with more strings than
+    a string has grams is periodic anyway.
+    """
+    loads = _loads(data)
+    bounds = np.cumsum(sizes) - sizes
+    places = np.repeat(starts - bounds, sizes) + np.arange(sizes.sum())
+    last = starts + sizes - 1
+    again = np.flatnonzero(loads[places] == np.repeat(loads[last], sizes))
+    run = np.searchsorted(bounds, again, "right") - 1
+    alike = loads[places[again] + GRAM - 8] == loads[last[run] + GRAM - 8]
+    return (np.bincount(run[alike], minlength=len(starts)) > 1) | (sizes > length - GRAM + 1)
+
+
 def _count_grams(length: int) -> Callable:
+    """The runs of each gram. One that may repeat strings of its own counts twice."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_runs(batch.column(1)):
-                grams, counts = np.unique(gram_runs(data, offsets, length)[2], return_counts=True)
+                starts, sizes, grams = gram_runs(data, offsets, length)
+                if not len(starts):
+                    continue
+                grams = np.concatenate([grams, grams[_may_repeat(data, starts, sizes, length)]])
+                grams, counts = np.unique(grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
 
     return run

@@ -55,6 +55,19 @@ def test_matches_brute_force(spark, monkeypatch, frequent):
     assert got == expected(rows, 100)
 
 
+def test_periods_within_one_text(spark):
+    """Made-up texts, each with a short periodic passage that no other text has."""
+    rnd = random.Random(3)
+    rows = [(0, "=" * 150)]
+    for doc_id in range(1, 400):
+        unit = "".join(rnd.choice("abcdefghij ") for _ in range(rnd.randint(1, 100)))
+        around = ["".join(rnd.choice("klmnopqrst ") for _ in range(rnd.choice([0, 90]))) for _ in range(2)]
+        rows.append((doc_id, around[0] + (unit * 230)[: rnd.randint(101, 227)] + around[1]))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0][1] == 149
+    assert got == expected(rows, 100)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
