@@ -24,10 +24,12 @@ LENGTH = 100
 GRAM = 16
 #: Strings of one gram that a row holds at most.
 ROW_STRINGS = 128
-#: Rows of one gram that a task sorts; strings of a more frequent gram are compared by fingerprint.
+#: Rows of one gram that a task sorts, if they fit a suffix array; strings of a more frequent gram are compared by fingerprint.
 GRAM_ROWS = 20_000
-#: Bytes that one suffix array covers, unless one gram has more. The algorithm's keys allow 2**21 - 8.
+#: Bytes that one suffix array covers, unless one gram has more.
 ARRAY_BYTES = 1_000_000
+#: Bytes that a suffix array can cover: the algorithm's keys have 21 bits for a rank.
+MOST_ARRAY_BYTES = 2**21 - 8
 #: Repeated grams, and documents with repeats, that are broadcast; beyond it the joins shuffle.
 BROADCAST_ROWS = 4_000_000
 
@@ -306,13 +308,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     total, most = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
     buckets = max(1, (total or 0) // 20_000)
     usual = rows
-    if (most or 0) > GRAM_ROWS:
-        frequent = counts.where(F.col("n_rows") > GRAM_ROWS).select("gram", F.lit(True).alias("frequent"))
+    sorted_rows = min(GRAM_ROWS, MOST_ARRAY_BYTES // (ROW_STRINGS + 2 * length))
+    if (most or 0) > sorted_rows:
+        frequent = counts.where(F.col("n_rows") > sorted_rows).select("gram", F.lit(True).alias("frequent"))
         rows = attach(rows, frequent, "gram", "left", BROADCAST_ROWS)
         usual = rows.where(F.col("copy") | F.col("frequent").isNull())
     bucket = F.pmod(F.xxhash64(F.when(F.col("copy"), F.col("start") + F.col("doc_id")).otherwise(F.col("gram"))), F.lit(buckets))
     found = usual.select(bucket.alias("bucket"), "doc_id", "start", "n", "gram", "bytes", "copy").groupBy("bucket").applyInArrow(_compare(length), "doc_id long, start long, end long")
-    if (most or 0) > GRAM_ROWS:
+    if (most or 0) > sorted_rows:
         others = rows.where("frequent AND NOT copy").select("doc_id", "start", "n", "gram", "bytes")
         strings = materialize(others.mapInArrow(_fingerprints(length), "a long, b long, doc_id long, start long"))
         first = strings.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")

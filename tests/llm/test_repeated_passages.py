@@ -68,6 +68,19 @@ def test_periods_within_one_text(spark):
     assert got == expected(rows, 100)
 
 
+def test_one_gram_in_more_text_than_a_suffix_array_covers(spark):
+    """Made-up texts of random letters around one phrase, whose fingerprint is the least of nearly all strings."""
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, 4_000_000, dtype=np.uint8)
+    at = int(np.argmin(repeated_passages._least_grams(letters, repeated_passages.GRAM)))
+    phrase = letters[at : at + repeated_passages.GRAM].tobytes().decode()
+    around = rng.integers(97, 123, (16_000, 2, 90), dtype=np.uint8)
+    texts = [a.tobytes().decode() + phrase + b.tobytes().decode() for a, b in around]
+    rows = list(enumerate(texts + [text[20:170] for text in texts[::40]]))
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r.doc_id: r.n_removed for r in got.where("n_removed > 0").collect()} == {i: 150 for i in range(16_000, 16_400)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
@@ -79,3 +92,15 @@ def test_suffix_ranks():
             text = rng.integers(1, letters + 1, size)
             order = sorted(range(size), key=lambda i: text[i:].tolist())
             assert np.argsort(suffix_ranks(text)).tolist() == order
+
+
+def test_suffix_ranks_of_the_longest_text():
+    text = np.random.default_rng(4).integers(1, 257, repeated_passages.MOST_ARRAY_BYTES)
+    text[1_000_000:1_500_000] = text[:500_000]
+    text[-300_000:] = 7
+    ranks = suffix_ranks(text)
+    order = np.argsort(ranks)
+    assert (ranks[order] == np.arange(len(text))).all()
+    after = np.append(ranks, -1)[order + 1]
+    first = text[order]
+    assert ((first[1:] > first[:-1]) | (first[1:] == first[:-1]) & (after[1:] > after[:-1])).all()
