@@ -116,7 +116,10 @@ def _count_grams(length: int) -> Callable:
 
 
 def _rows(length: int) -> Callable:
-    """A row for each run of strings. Of equal runs in the same texts the first has its bytes; the others are marked as copies."""
+    """A row for each run of strings. Of equal runs in the same texts the first has its bytes; the others are marked as copies.
+
+    A run at the same place as the first is the same run of a repeated row, and left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,16 +131,20 @@ def _rows(length: int) -> Callable:
                 ids = batch.column(0).slice(first, end - first).to_numpy(zero_copy_only=False)[row].astype(np.int64)
                 places = starts - offsets[row]
                 order = np.lexsort((places, ids, grams))
-                seen: dict[tuple[int, bytes], None] = {}
+                seen: dict[bytes, int] = {}
                 copy = np.zeros(len(starts), bool)
+                again = np.zeros(len(starts), bool)
                 same = np.zeros(len(starts), bool)
                 same[1:] = grams[order][1:] == grams[order][:-1]
                 same[:-1] |= same[1:]
                 texts = memoryview(np.ascontiguousarray(data))
                 for k in order[same].tolist():
                     text = bytes(texts[starts[k] : starts[k] + sizes[k] + length - 1])
-                    copy[k] = text in seen
-                    seen[text] = None
+                    known = seen.setdefault(text, k)
+                    copy[k] = known != k
+                    again[k] = copy[k] and ids[known] == ids[k] and places[known] == places[k]
+                if again.any():
+                    starts, sizes, grams, ids, places, copy = (x[~again] for x in (starts, sizes, grams, ids, places, copy))
                 taken = np.where(copy, 0, sizes + length - 1)
                 bounds = np.concatenate([[0], np.cumsum(taken)])
                 at = np.repeat(starts - bounds[:-1], taken) + np.arange(bounds[-1])
@@ -203,12 +210,12 @@ def _each(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
 
 
 def _repeats(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(doc_id, start) of the strings that occur earlier among these rows."""
+    """(doc_id, start) of the strings that occur earlier among these rows. The same place is not earlier."""
     known: dict[bytes, int] = {}
     for k in np.lexsort((starts, ids)).tolist():
         known.setdefault(texts[k], k)
     first = np.array([known[text] for text in texts])
-    copies = np.flatnonzero(first != np.arange(len(texts)))
+    copies = np.flatnonzero((ids != ids[first]) | (starts != starts[first]))
     kept = np.flatnonzero(first == np.arange(len(texts)))
     data = np.frombuffer(b"".join(texts[k] + bytes(length) for k in kept.tolist()), np.uint8)
     begins = np.concatenate([[0], np.cumsum(sizes[kept] + 2 * length - 1)[:-1]])
@@ -225,7 +232,8 @@ def _repeats(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: list
     new[alike] = False
     group = np.cumsum(new) - 1
     order = np.lexsort((start, doc, group))
-    later = order[1:][group[order][1:] == group[order][:-1]]
+    lead = order[np.searchsorted(group, group[order])]
+    later = order[(doc[order] != doc[lead]) | (start[order] != start[lead])]
     copied = _each(ids[copies], starts[copies], sizes[copies])
     return np.concatenate([doc[later], copied[0]]), np.concatenate([start[later], copied[1]])
 

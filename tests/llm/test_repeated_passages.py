@@ -81,6 +81,18 @@ def test_one_gram_in_more_text_than_a_suffix_array_covers(spark):
     assert {r.doc_id: r.n_removed for r in got.where("n_removed > 0").collect()} == {i: 150 for i in range(16_000, 16_400)}
 
 
+@pytest.mark.parametrize("frequent", [20_000, 3])
+def test_repeated_rows_count_as_one_document(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "GRAM_ROWS", frequent)
+    rows = made_up_rows()
+    want = expected(rows, 100)
+    for partitions in (1, 7):
+        docs = spark.createDataFrame(rows + rows[::2] + rows[::3], "doc_id long, text string").repartition(partitions)
+        got = [(r.doc_id, (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)) for r in remove_repeats(docs).collect()]
+        assert len(got) == docs.count()
+        assert all(want[doc_id] == result for doc_id, result in got)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
