@@ -6,6 +6,7 @@ into one expression, so texts are read once and nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -18,8 +19,9 @@ from homescope.session import materialize
 
 
 class Kind(NamedTuple):
-    """``exact`` matches count if ``valid`` holds for the match m; ``loose`` ones are candidates.
+    """``exact`` matches count if ``valid`` holds for the match m; ``loose`` ones for which ``sound`` holds are candidates.
 
+    ``rewritten`` are other ways to write an exact match, and ``cue`` matches words that announce one.
     ``hint`` is a cheap condition on the text t without which nothing matches.
     Possessive quantifiers and looks behind keep long runs of characters linear.
     """
@@ -29,9 +31,15 @@ class Kind(NamedTuple):
     valid: str
     loose: str
     hint: str
+    sound: str
+    rewritten: tuple[str, ...]
+    cue: str
 
 
 _DIGITS = "regexp_replace(m, '[^0-9]+', '')"
+_GROUPED = f"regexp_replace({_DIGITS}, '([0-9]{{4}})(?=[0-9])', '$1%s')"
+#: Dates, and from one year to another.
+_DATE = "[0-9]{4}[ .-]+[0-9]{1,2}[ .-]+[0-9]{1,2}(?:[^0-9].*)?|[0-9]{1,2}[ .-]+[0-9]{1,2}[ .-]+[0-9]{4}(?:[^0-9].*)?|[12][0-9]{3}[ -]+[12][0-9]{3}"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
 KINDS = (
     Kind(
@@ -40,6 +48,13 @@ KINDS = (
         "true",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|\[at\]|\(at\)) ?[A-Za-z0-9-]++(?: ?(?:\.|\[dot\]|\(dot\)) ?[A-Za-z0-9-]++)*+",
         r"t LIKE '%@%' OR t LIKE '%[at]%' OR t LIKE '%(at)%'",
+        "m RLIKE '(?:@|[^A-Za-z0-9._%+-]at[^A-Za-z0-9._%+-]) ?[A-Za-z0-9-]+ ?(?:[.]|.dot.)'",
+        (
+            "concat(substring_index(m, '@', 1), ' [at] ', replace(substring_index(m, '@', -1), '.', ' [dot] '))",
+            "replace(m, '@', '(at)')",
+            "replace(m, '@', ' @ ')",
+        ),
+        "e?-?mail|contact|write|addr",
     ),
     Kind(
         "ip",
@@ -47,6 +62,9 @@ KINDS = (
         f"m RLIKE '^{_BYTE}(?:[.]{_BYTE}){{3}}$'",
         r"(?:\G|(?<![0-9]))[0-9]++(?: ?\. ?[0-9]++){3}",
         r"t RLIKE '[0-9] ?[.] ?[0-9]++ ?[.] ?[0-9]'",
+        f"m RLIKE '^{_BYTE}(?: ?[.] ?{_BYTE}){{3}}$'",
+        ("replace(m, '.', ' . ')", "replace(m, '.', '. ')"),
+        "ip|host|server|addr",
     ),
     Kind(
         "card",
@@ -54,6 +72,9 @@ KINDS = (
         f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})",
         r"[0-9](?:[ ./_-]?[0-9])++",
         r"t RLIKE '[0-9](?:[ ./_-]?[0-9]){12}'",
+        f"length({_DIGITS}) BETWEEN 16 AND 19 AND luhn_check({_DIGITS})",
+        (_GROUPED % ".", _GROUPED % "/", _GROUPED % "_"),
+        "card|visa|pay",
     ),
     Kind(
         "phone",
@@ -61,9 +82,13 @@ KINDS = (
         f"length({_DIGITS}) BETWEEN 8 AND 15",
         r"(?:\+|\G|(?<![0-9A-Za-z+]))\(?[0-9][ ().0-9-]+[0-9]",
         r"t RLIKE '[0-9](?:[ ().-]*+[0-9]){6}'",
+        f"length({_DIGITS}) BETWEEN 8 AND 15 AND NOT regexp_like(m, '^(?:{_DATE})$')",
+        ("replace(m, '+', '')", "regexp_replace(m, '^[+][0-9]{1,3}[ .-]+(?=.{9})', '')"),
+        "phone|t[eé]l|call|mobile|fax|contact",
     ),
 )
 
+_CUE = " OR ".join(f"(k = '{kind.name}' AND before RLIKE '(?i)(?<![a-z])(?:{kind.cue})')" for kind in KINDS)
 #: What the trees see of a candidate m of kind k after the text ``before``. A plus sign is left out, for it decides what an exact phone is.
 FEATURES = {
     **{f"is_{kind.name}": f"int(k = '{kind.name}')" for kind in KINDS},
@@ -77,7 +102,7 @@ FEATURES = {
     "at_sign": "int(m LIKE '%@%')",
     "checksum": f"int(luhn_check({_DIGITS}))",
     "large_part": "int(m RLIKE '(?:25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[0-9]{4})')",
-    "cue": "int(before RLIKE '(?i)(?:mail|phone|tel|call|mobile|fax|card|visa|pay|host|server|addr|contact)')",
+    "cue": f"int({_CUE})",
     "after_letter": "int(before RLIKE '[A-Za-z0-9]$')",
 }
 CONTEXT = 24
@@ -113,13 +138,30 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("t", F.expr("replace(coalesce(text, ''), '\\u0001', '\\u0002')"))
     return docs.withColumns({
         **{f"_exact_{k.name}": F.expr(_spans(k.exact, k.valid, k.hint)) for k in KINDS},
-        **{f"_loose_{k.name}": F.expr(_spans(k.loose, "true", k.hint)) for k in KINDS},
+        **{f"_loose_{k.name}": F.expr(_spans(k.loose, k.sound, k.hint)) for k in KINDS},
     }).drop("t")
 
 
-def _apart(kind: str) -> str:
-    """SQL for the loose spans that no exact span of the kind touches."""
-    return f"filter(_loose_{kind}, c -> NOT exists(_exact_{kind}, e -> e.start < c.end AND c.start < e.end))"
+def _touched(kinds: Iterable[Kind]) -> str:
+    """SQL for whether an exact span of one of the kinds touches the span c."""
+    return "(" + " OR ".join(f"exists(_exact_{k.name}, e -> e.start < c.end AND c.start < e.end)" for k in kinds) + ")"
+
+
+def _examples(kind: Kind) -> str:
+    """SQL for the examples of a kind in a document: (k, m, before, label).
+
+    An exact span, written in another way, is personal data, both where it stands and after a
+    cue. A candidate is none if it is an exact span of another kind or no cue comes before
+    it. One after a cue may be either, so it is no example.
+    """
+    ways = f"array({', '.join(_of('e', way) for way in kind.rewritten)})"
+    way = f"element_at({ways}, 1 + pmod(hash(e.m), {len(kind.rewritten)}))"
+    cue = kind.cue.split("|")[-1]
+    right = (f"transform(_exact_{kind.name}, e -> struct('{kind.name}' AS k, {way} AS m, {before} AS before, 1 AS label))" for before in ("e.before", f"'{cue} '"))
+    others = _touched(k for k in KINDS if k is not kind)
+    known = f"NOT {_touched([kind])} AND ({others} OR NOT c.before RLIKE '(?i)(?<![a-z])(?:{kind.cue})')"
+    wrong = f"transform(filter(_loose_{kind.name}, c -> {known}), c -> struct('{kind.name}' AS k, c.m AS m, c.before AS before, 0 AS label))"
+    return f"concat({', '.join(right)}, {wrong})"
 
 
 def _tree(node) -> str:
@@ -137,20 +179,15 @@ class CandidateModel(NamedTuple):
 
 
 def train_candidate_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CandidateModel | None:
-    """Learn from the documents' own exact spans what personal data looks like.
+    """Learn from the documents' own exact spans what personal data looks like in other notations.
 
-    Loose candidates of about ``sample_documents`` documents, chosen by a hash of doc_id, are the
-    examples, and those that are exact spans too the positive ones. A quarter of them is
+    About ``sample_documents`` documents, chosen by a hash of doc_id, give the examples:
+    exact spans written in other ways, against candidates without a cue. A quarter of them is
     held out to find the least score from which candidates of a kind are right in PRECISION
     of the cases. None if the sample lacks either class.
     """
     found = _with_candidates(docs.where(sample_labelled(docs, sample_documents)).select("doc_id", "text"))
-    kinds = (
-        f"transform(_loose_{k.name}, c -> struct('{k.name}' AS k, c.m AS m, c.before AS before, "
-        f"int(exists(_exact_{k.name}, e -> e.start = c.start AND e.end = c.end)) AS label))"
-        for k in KINDS
-    )
-    rows = found.select("doc_id", F.explode(F.expr(f"concat({', '.join(kinds)})")).alias("c")).select("doc_id", "c.*")
+    rows = found.select("doc_id", F.explode(F.expr(f"concat({', '.join(map(_examples, KINDS))})")).alias("c")).select("doc_id", "c.*")
     rows = rows.select("doc_id", "k", F.col("label").cast("double"), *(F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()))
     rows = materialize(rows.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)) == 0))
     if len({r.label for r in rows.where("NOT held_out").select("label").distinct().collect()}) < 2:
@@ -165,7 +202,7 @@ def train_candidate_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUME
     for r in scored.groupBy("k", "at").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("k", F.desc("at")).collect():
         right, n = seen.get(r.k, (0, 0))
         seen[r.k] = right, n = right + r.right, n + r.n
-        if right >= PRECISION * n:
+        if right >= PRECISION * n and r.right >= PRECISION * r.n:
             thresholds[r.k] = r["at"] / 50
     return CandidateModel(score, thresholds)
 
@@ -188,7 +225,7 @@ def find_personal_data(docs: DataFrame, model: CandidateModel | None) -> DataFra
             continue
         values = ", ".join(f"double({sql})" for sql in FEATURES.values())
         judged = (
-            f"filter({_apart(kind.name)}, c -> transform(array(struct('{kind.name}' AS k, c.m AS m, c.before AS before)), "
+            f"filter(_loose_{kind.name}, c -> NOT {_touched(KINDS)} AND transform(array(struct('{kind.name}' AS k, c.m AS m, c.before AS before)), "
             f"x -> transform(array(array({_of('x', values)})), f -> {model.score})[0])[0] >= {model.thresholds[kind.name]})"
         )
         more = f"transform({judged}, e -> struct('{kind.name}' AS kind, e.start AS start, e.end AS end))"

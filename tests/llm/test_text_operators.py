@@ -10,7 +10,7 @@ from homescope.llm.decontaminate import find_leaks, leak_report, remove_leaks
 from homescope.llm.language_id import identify_language, train_language_model
 from homescope.llm.main_text import main_text
 from homescope.llm.packing import pack_documents
-from homescope.llm.personal_data import find_personal_data, personal_data_report, redact_personal_data
+from homescope.llm.personal_data import find_personal_data, personal_data_report, redact_personal_data, train_candidate_model
 from homescope.llm.quality_rules import apply_quality_rules
 
 DOCS = "doc_id long, text string"
@@ -67,6 +67,21 @@ def test_personal_data(spark):
     assert clean == "é [EMAIL], 10.0.0.300 and [IP]; [CARD] [PHONE]"
 
 
+def test_personal_data_in_other_notations(spark):
+    """Made-up people and numbers; half of the phones have no plus sign, half of the addresses no @."""
+    rows = []
+    for i in range(400):
+        number = f"({200 + i}) 555-{1000 + 7 * i}"
+        rows += [f"Write to ann{i}@mail.example.org or call +1 {number} today", f"Seen on {1990 + i % 30}-0{1 + i % 9}-{10 + i % 20} as item {10_000_000 + 997 * i} of 12",
+                 f"Write to bob{i} [at] host [dot] org or phone {number} today", f"Host 10.1.{i % 200}.{i % 99} has version 1.2.{i}.400 and {i} users (at) work"]
+    docs = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    clean = [r.text for r in redact_personal_data(docs, train_candidate_model(docs)).orderBy("doc_id").collect()]
+    assert set(clean[::4]) == {"Write to [EMAIL] or call [PHONE] today"}
+    assert clean[1::4] == rows[1::4]
+    assert set(clean[2::4]) == {"Write to [EMAIL] or phone [PHONE] today"}
+    assert clean[3::4] == [f"Host [IP] has version 1.2.{i}.400 and {i} users (at) work" for i in range(400)]
+
+
 def test_packing_keeps_every_byte(spark):
     rows = [(i, "é" * (i * 37 % 3000)) for i in range(200)] + [(200, None), (201, "ü" * 20_000), (7, "again")]
     got = pack_documents(spark.createDataFrame(rows, DOCS), shard_tokens=200_000).collect()
