@@ -34,6 +34,8 @@ SKIPPED_NAMES = frozenset(
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 #: Siblings of the best container stay if they have this share of its score.
 SIBLING_SHARE = 0.2
+#: Siblings with a smaller share of their text in links stay too.
+LINK_SHARE = 0.25
 
 
 class Node:
@@ -150,8 +152,8 @@ def main_text(page: str | None) -> str:
     Each block with text gives points for itself, its commas and its length to its
     parent and, in falling shares, to the ancestors above, less the share of its
     text in links. The ancestor with most points is the container; an article or
-    main element around it takes its place. Siblings with a fair share of its points,
-    or that are paragraphs with few links, stay with it.
+    main element around it takes its place. Siblings with a fair share of its points
+    or with few links stay with it, and so does text that stands between them.
     """
     if not page:
         return ""
@@ -175,13 +177,23 @@ def main_text(page: str | None) -> str:
     for part in best.parent.parts:
         if part is best:
             blocks += _texts(best)
-        elif isinstance(part, Node) and not part.skipped and (
-            part.score >= SIBLING_SHARE * best.score or part.tag in ("p", "h1", "h2", "h3") and part.chars and part.link_chars < 0.25 * part.chars
-        ):
+        elif isinstance(part, str):
+            blocks += [part] if best.parent.link_chars < LINK_SHARE * best.parent.chars else []
+        elif not part.skipped and (part.score >= SIBLING_SHARE * best.score or _has_few_links(part)):
             blocks += _texts(part)
     return "\n".join(blocks)
 
 
+def _has_few_links(top: Node) -> bool:
+    chars, link_chars, waiting = 0, 0, [top]
+    while waiting:
+        node = waiting.pop()
+        if not node.skipped:
+            chars, link_chars = chars + node.chars, link_chars + node.link_chars
+            waiting += (part for part in node.parts if isinstance(part, Node))
+    return link_chars < LINK_SHARE * chars
+
+
 def _texts(top: Node) -> Iterator[str]:
     waiting: list[str | Node] = [top]
     while waiting:

@@ -32,6 +32,13 @@ def test_main_text():
     assert [main_text(p) for p in (None, "", "<p>", "<a href='x", "plain, text")] == ["", "", "", "", "plain, text"]
 
 
+def test_main_text_of_sections():
+    long = "".join(f"<p>Long part {i}, with words, commas and more.</p>" for i in range(30))
+    page = f"<div>Loose start<section>{long}</section><section><div>Short part</div></section><div><a href='x'>other pages</a></div>Loose end</div>"
+    lines = main_text(page).split("\n")
+    assert (lines[0], lines[1], lines[30:]) == ("Loose start", "Long part 0, with words, commas and more.", ["Long part 29, with words, commas and more.", "Short part", "Loose end"])
+
+
 def test_repeated_words_and_rules(spark):
     rows = ["the " + " ".join(f"w{i % 30}" for i in range(75)), "a b c d e f g h " * 3, None, "", "x\nx\n\ny", "the " + " ".join(f"u{i}" for i in range(40))]
     got = apply_quality_rules(spark.createDataFrame(list(enumerate(rows)), DOCS)).orderBy("doc_id").collect()
