@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.llm.conversations import render_conversations
 from homescope.llm.decontaminate import find_leaks, leak_report
+from homescope.llm.fill_in_middle import fill_in_middle, original_text
 from homescope.llm.language_id import identify_language, train_language_model
 from homescope.llm.main_text import extract_main_text
 from homescope.llm.near_duplicates import near_duplicates
@@ -14,11 +17,14 @@ from homescope.llm.packing import pack_documents
 from homescope.llm.personal_data import find_personal_data, personal_data_report, train_candidate_model
 from homescope.llm.quality_rules import apply_quality_rules
 from homescope.llm.repeated_passages import remove_repeats
+from homescope.llm.token_counts import count_tokens
 from homescope.llm.toxicity import score_toxicity, train_toxicity_model
 from homescope.sources.tables import read_table
 
 #: Scores from here on mean toxic.
 TOXIC = 0.3
+#: Documents of more tokens than this don't fit a model's context.
+CONTEXT_TOKENS = 4096
 
 
 def _held_out() -> Column:
@@ -84,3 +90,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = train_language_model(docs.where(~_held_out()))
     return identify_language(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether it fits a model's context.
+
+    ``tokenizer_dir`` holds the tokenizer's file; by default it is what TOKENIZER_DIR names.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = count_tokens(read_table(spark, data_dir, "documents"), file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the fill-in-the-middle example of each document and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = (F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text(), 256).alias("restored_sha256"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
