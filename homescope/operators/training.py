@@ -19,12 +19,12 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions.features import MODEL_FEATURES
 from homescope.operators.copies import spread_copies
+from homescope.operators.forest_search import fold_errors
 from homescope.session import materialize
 
 FEATURES_COL = "features"
@@ -167,33 +167,16 @@ class SearchResult:
         return self.candidates[self.best_index]
 
 
-def grid_search(table: DataFrame, candidates: list, fold_col: str = "tuning_fold",
-                folds: int | None = None, parallelism: int = 4) -> SearchResult:
+def grid_search(table: DataFrame, candidates: list, fold_col: str = "tuning_fold") -> SearchResult:
     """Exhaustive search for the lowest cross-validated MSE.
 
-    Candidates are scored on the same folds. The winner (ties to the earliest
-    candidate) is refitted once on all rows by the cross-validator itself and
-    returned, so it is never fitted a second time.
+    Candidates are scored on the same folds with shared trees (see ``forest_search``). The winner, of
+    equal ones the earliest, is fitted once on all rows.
     """
-    folds = folds or int(table.agg(F.max(fold_col)).first()[0]) + 1
-    base = candidates[0].estimator()
-    grid = []
-    for p in candidates:
-        grid.append({
-            base.numTrees: p.num_trees, base.maxDepth: p.max_depth,
-            base.minInstancesPerNode: p.min_samples_leaf,
-            base.featureSubsetStrategy: p.feature_subset_strategy(),
-            base.seed: p.seed, base.maxBins: p.max_bins,
-        })
-    evaluator = RegressionEvaluator(labelCol=LABEL_COL, predictionCol="prediction", metricName="mse")
-    cv = CrossValidator(
-        estimator=base, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-        foldCol=fold_col, parallelism=parallelism, collectSubModels=False,
-    )
-    model = cv.fit(table)
-    scores = [float(s) for s in model.avgMetrics]
+    errors = fold_errors(table, candidates, fold_col, FEATURES_COL, LABEL_COL)
+    scores = [sum(e) / len(e) for e in errors]
     best = min(range(len(scores)), key=lambda i: (scores[i], i))
-    return SearchResult(list(candidates), scores, best, model.bestModel, folds)
+    return SearchResult(list(candidates), scores, best, fit_forest(table, candidates[best]), len(errors[0]))
 
 
 @dataclass(frozen=True)

@@ -84,7 +84,7 @@ def model_metrics(scored: DataFrame) -> dict:
 
 def train_price_model(raw: DataFrame, params: ForestParams = ForestParams(),
                       features=MODEL_FEATURES, tune: bool = False,
-                      cv_parallelism: int = 5, search_parallelism: int = 8) -> ModelRun:
+                      cv_parallelism: int = 5) -> ModelRun:
     """Train (once per session and input) and evaluate the price model.
 
     Input files count as other input once their size or time changes.
@@ -96,7 +96,7 @@ def train_price_model(raw: DataFrame, params: ForestParams = ForestParams(),
         with _LOCK:
             run = _RUNS.get(key)
         if run is None:
-            run = _train(raw, params, tuple(features), tune, cv_parallelism, search_parallelism)
+            run = _train(raw, params, tuple(features), tune, cv_parallelism)
         with _LOCK:
             _RUNS[key] = run
             _RUNS.move_to_end(key)
@@ -105,7 +105,7 @@ def train_price_model(raw: DataFrame, params: ForestParams = ForestParams(),
         return run
 
 
-def _train(raw, params, features, tune, cv_parallelism, search_parallelism) -> ModelRun:
+def _train(raw, params, features, tune, cv_parallelism) -> ModelRun:
     spark = raw.sparkSession
     rows, state = cleaning.preprocess_listings(raw)
     prepared, medians = preparation.prepare_features(rows)
@@ -132,7 +132,7 @@ def _train(raw, params, features, tune, cv_parallelism, search_parallelism) -> M
                          params.seed, params.max_bins)
             for c in training.search_candidates(m)
         ]
-        search = training.grid_search(table, candidates, "tuning_fold", parallelism=search_parallelism)
+        search = training.grid_search(table, candidates, "tuning_fold")
         params = search.best
         forest = search.best_model
     else:

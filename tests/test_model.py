@@ -79,7 +79,7 @@ def test_batch_pricing_keeps_every_row(run, spark, small_dir):
 
 
 def test_same_data_and_seed_repeat(run, spark, small_dir):
-    again = model_pipeline._train(read_listings(spark, small_dir), SMALL, run.model.features, False, 2, 2)
+    again = model_pipeline._train(read_listings(spark, small_dir), SMALL, run.model.features, False, 2)
     a = sorted(map(tuple, run.scored.collect()))
     b = sorted(map(tuple, again.scored.collect()))
     assert a == b
