@@ -6,27 +6,25 @@ price threshold and the status vocabulary), and only then drops rows that
 lack price, beds, baths or sqft. Learning after the drop would shift both
 statistics, so the order is part of the semantics.
 
-Learned statistics are small (one number, one short vocabulary) and are
-returned to the caller as a ``ListingState`` so scoring can reuse them.
+Both are returned to the caller as a ``ListingState`` so scoring can reuse them. The
+vocabulary stays a table, however many values it has.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions import features as fx
 from homescope.functions.parsing import finite, number_or_null
+from homescope.operators.ordering import number_rows
 from homescope.operators.quantiles import exact_quantiles
-from homescope.session import attach
+from homescope.session import materialize
 
 REQUIRED = ("price", "beds", "baths", "sqft")
 LUXURY_FRACTION = 0.75
-# Vocabularies up to this size are applied as a literal map inside codegen;
-# larger ones are joined as a lookup table.
-LITERAL_VOCABULARY_LIMIT = 10_000
 
 PREPROCESSED_COLUMNS = (
     "listing_id", "price", "beds", "baths", "sqft", "days_on_market", "status",
@@ -36,17 +34,34 @@ PREPROCESSED_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class StatusCodes:
+    """The status vocabulary: a written table (status, status_encoded, n) and its size without null."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def learn(cls, rows: DataFrame) -> "StatusCodes":
+        """The vocabulary of all ``rows``, null last."""
+        table = materialize(status_vocabulary(rows))
+        return cls(table, table.where("status IS NOT NULL").count())
+
+    def as_dict(self) -> dict:
+        """{status: code}, for showing a short vocabulary."""
+        return {r["status"]: r["status_encoded"] for r in self.table.where("status IS NOT NULL").orderBy("status_encoded").collect()}
+
+
 @dataclass(frozen=True)
 class ListingState:
     """Statistics learned from all parsed listings before any row is dropped."""
 
     luxury_threshold: float | None
-    status_codes: dict = field(default_factory=dict)
+    codes: StatusCodes
 
     @property
-    def null_status_code(self) -> int:
-        """Code of a missing (and, when scoring, an unseen) status: the vocabulary size."""
-        return len(self.status_codes)
+    def status_codes(self) -> dict:
+        return self.codes.as_dict()
 
 
 def parse_listing_fields(raw: DataFrame, keep=()) -> DataFrame:
@@ -138,88 +153,37 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return drop_incomplete(derive_features(parse_listing_fields(raw)))
 
 
-def luxury_threshold(parsed: DataFrame, fraction: float = LUXURY_FRACTION,
-                     stats: tuple | None = None) -> tuple:
-    """(threshold, priced rows): the interpolated quantile of all parsed prices.
-
-    ``stats`` may give the (count, min, max) of the parsed prices if known.
-    """
-    if stats is None:
-        r = parsed.agg(F.count("price"), F.min("price"), F.max("price")).first()
-        stats = (int(r[0]), r[1], r[2])
-    res = exact_quantiles(parsed, "price", [fraction], stats={(): stats})
-    if () not in res:
-        return None, 0
-    return res[()][0], stats[0]
+def luxury_threshold(parsed: DataFrame, fraction: float = LUXURY_FRACTION) -> float | None:
+    """The interpolated quantile of all parsed prices; None without a price."""
+    return (exact_quantiles(parsed, "price", [fraction]) or [None])[0]
 
 
-def _status_rows(parsed: DataFrame, max_size: int):
-    rows = parsed.groupBy("status").agg(
-        F.count(F.lit(1)).alias("n"), F.count("price").alias("priced"),
-        F.min("price").alias("lo"), F.max("price").alias("hi"),
-    ).limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"status vocabulary exceeds {max_size} values")
-    return rows
+def status_vocabulary(rows: DataFrame) -> DataFrame:
+    """(status, status_encoded, n) of each distinct status: codes from 0 in code-point order, null last.
 
-
-def _vocabulary(rows) -> list:
-    known = sorted((r["status"], int(r["n"])) for r in rows if r["status"] is not None)
-    nulls = [(None, int(r["n"])) for r in rows if r["status"] is None]
-    return known + nulls
-
-
-def status_vocabulary(parsed: DataFrame, max_size: int = 1_000_000) -> list:
-    """Rows per distinct status (NULL included), as (status, n) sorted by code point.
-
-    Grouping is a partial + final aggregate; only the distinct values reach
-    the driver, and their number is checked.
+    The distinct values are counted with map-side combine and numbered where they lie after a
+    distributed sort, so their number is not limited.
     """
-    return _vocabulary(_status_rows(parsed, max_size))
+    counts = rows.groupBy("status").agg(F.count("*").alias("n")).withColumn("_missing", F.col("status").isNull())
+    return number_rows(counts, "_missing", "status", out="code").select("status", F.col("code").cast("int").alias("status_encoded"), "n")
 
 
-def learn_listing_state(parsed: DataFrame, max_statuses: int = 1_000_000) -> ListingState:
-    """Luxury threshold and status vocabulary from all parsed rows.
-
-    One grouped aggregate by status yields both the vocabulary and the price
-    count, min and max that start the exact threshold search.
-    """
-    rows = _status_rows(parsed, max_statuses)
-    priced = [r for r in rows if r["priced"] > 0]
-    stats = (
-        sum(int(r["priced"]) for r in priced),
-        min((r["lo"] for r in priced), default=None),
-        max((r["hi"] for r in priced), default=None),
-    )
-    threshold, _ = luxury_threshold(parsed, stats=stats) if stats[0] else (None, 0)
-    codes = {s: i for i, (s, _) in enumerate(v for v in _vocabulary(rows) if v[0] is not None)}
-    return ListingState(threshold, codes)
+def learn_listing_state(parsed: DataFrame) -> ListingState:
+    """Luxury threshold and status vocabulary from all parsed rows."""
+    return ListingState(luxury_threshold(parsed), StatusCodes.learn(parsed))
 
 
-def encode_status(df: DataFrame, codes: dict, out: str = "status_encoded",
+def encode_status(df: DataFrame, codes: StatusCodes, out: str = "status_encoded",
                   unseen_code: int | None = None, col: str = "status") -> DataFrame:
     """Integer code of each status from a learned vocabulary.
 
     NULL gets the vocabulary size; so does an unseen value unless
-    ``unseen_code`` says otherwise.
+    ``unseen_code`` says otherwise. Spark broadcasts the vocabulary if it measures it as small.
     """
-    k = len(codes)
-    unseen = k if unseen_code is None else unseen_code
-    if len(codes) <= LITERAL_VOCABULARY_LIMIT:
-        if codes:
-            pairs = []
-            for s, c in codes.items():
-                pairs += [F.lit(s), F.lit(int(c))]
-            looked_up = F.create_map(*pairs)[F.col(col)]
-        else:
-            looked_up = F.lit(None).cast("int")
-        code = F.when(F.col(col).isNull(), F.lit(k)).otherwise(F.coalesce(looked_up, F.lit(unseen)))
-        return df.withColumn(out, code.cast("int"))
-    spark = df.sparkSession
-    lookup = spark.createDataFrame(list(codes.items()), f"_status string, _code int")
-    joined = attach(df, lookup, df[col] == lookup["_status"], how="left")
-    code = F.when(F.col(col).isNull(), F.lit(k)).otherwise(F.coalesce(F.col("_code"), F.lit(unseen)))
-    return joined.withColumn(out, code.cast("int")).drop("_status", "_code")
+    lookup = codes.table.select(F.col("status").alias("_status"), F.col("status_encoded").alias("_code"))
+    unseen = codes.size if unseen_code is None else unseen_code
+    code = F.when(F.col(col).isNull(), F.lit(codes.size)).otherwise(F.coalesce("_code", F.lit(unseen)))
+    return df.join(lookup, F.col(col) == F.col("_status"), "left").withColumn(out, code.cast("int")).drop("_status", "_code")
 
 
 def apply_listing_state(df: DataFrame, state: ListingState) -> DataFrame:
@@ -228,7 +192,7 @@ def apply_listing_state(df: DataFrame, state: ListingState) -> DataFrame:
         lux = F.lit(0)
     else:
         lux = F.when(F.col("price") >= F.lit(float(state.luxury_threshold)), F.lit(1)).otherwise(F.lit(0))
-    return encode_status(df.withColumn("is_luxury", lux), state.status_codes)
+    return encode_status(df.withColumn("is_luxury", lux), state.codes)
 
 
 def preprocess_listings(raw: DataFrame, state: ListingState | None = None):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homescope.operators.quantiles import DEFAULT_ACCURACY, approx_quantile_columns, exact_quantiles
+from homescope.operators.quantiles import DEFAULT_ACCURACY, approx_quantile_columns, quantile_table
 from homescope.session import attach
 
 RANGE_LABELS = ("Low", "Med-Low", "Medium", "Med-High", "High")
@@ -72,33 +72,14 @@ def error_summary(scored: DataFrame, by=(), approx: bool = False,
         med, p95 = approx_quantile_columns("abs_error", [0.5, 0.95], accuracy)
         out = res.groupBy(*by).agg(*aggs, med.alias("median_abs_error"), p95.alias("p95_abs_error"))
     else:
-        grouped = res.groupBy(*by).agg(
-            *aggs, F.count("abs_error").alias("_n_abs"), F.min("abs_error").alias("_min_abs"),
-        )
-        collected = grouped.collect()
-        known = {
-            tuple(r[c] for c in by): (int(r["_n_abs"]), r["_min_abs"], r["max_abs_error"])
-            for r in collected
-        }
-        stats = scored.sparkSession.createDataFrame(collected, grouped.schema).drop("_n_abs", "_min_abs")
-        qs = exact_quantiles(res, "abs_error", [0.5, 0.95], by=by, stats=known)
-        if by:
-            spark = scored.sparkSession
-            schema = res.select(*by).schema
-            rows = [tuple(g) + (float(v[0]), float(v[1])) for g, v in qs.items()]
-            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            qdf = spark.createDataFrame(rows, f"{fields}, median_abs_error double, p95_abs_error double")
-            cond = [stats[c].eqNullSafe(qdf[c]) for c in by]
-            out = stats.join(F.broadcast(qdf), cond, "left").select(
-                *[stats[c] for c in by], *[stats[c] for c in ("n", "bias", "max_abs_error", "mape")],
-                "median_abs_error", "p95_abs_error",
-            )
-        else:
-            med, p95 = qs.get((), (None, None))
-            out = stats.withColumns({
-                "median_abs_error": F.lit(med).cast("double"),
-                "p95_abs_error": F.lit(p95).cast("double"),
-            })
+        grouped = res.groupBy(*by).agg(*aggs)
+        found = quantile_table(res, "abs_error", [0.5, 0.95], by).drop("n")
+        found = found.withColumnsRenamed({c: f"_{c}" for c in by})
+        same = F.lit(True)
+        for c in by:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        out = grouped.join(found, same, "left").withColumns({
+            "median_abs_error": F.col("quantiles")[0], "p95_abs_error": F.col("quantiles")[1]})
     return out.select(*by, "n", "bias", "median_abs_error", "p95_abs_error", "max_abs_error", "mape")
 
 

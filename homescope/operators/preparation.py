@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions.features import INT_FEATURES, MODEL_FEATURES
-from homescope.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
+from homescope.operators.quantiles import DEFAULT_ACCURACY, quantile_table
 
 
 def _long_form(df: DataFrame, features) -> DataFrame:
@@ -20,11 +20,16 @@ def feature_medians(df: DataFrame, features=MODEL_FEATURES) -> dict:
     All features are unpivoted into one long (feature, value) column and their
     exact medians are found together, grouped by feature.
     """
-    long = _long_form(df, features)
-    counts = {r["feature"]: int(r["n"]) for r in
-              long.groupBy("feature").agg(F.count("value").alias("n")).collect()}
-    res = exact_quantiles(long, "value", [0.5], by=("feature",))
-    return {f: (res[(f,)][0] if (f,) in res else None, counts.get(f, 0)) for f in features}
+    found = {r["feature"]: (r["quantiles"][0], r["n"]) for r in
+             quantile_table(_long_form(df, features), "value", [0.5], ("feature",)).collect()}
+    return {f: found.get(f, (None, 0)) for f in features}
+
+
+def missing_medians(df: DataFrame, features=MODEL_FEATURES) -> dict:
+    """The medians of those features that have a missing value; one count finds them."""
+    nulls = df.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in features]).first()
+    gaps = [f for f in features if nulls[f]]
+    return feature_medians(df, gaps) if gaps else {}
 
 
 def approx_feature_medians(df: DataFrame, features=MODEL_FEATURES,

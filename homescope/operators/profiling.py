@@ -1,7 +1,7 @@
 """Profiling of cleaned listings: summaries, ranges, counts and correlations.
 
 Every profile is one or two aggregates with map-side partial aggregation;
-exact quantiles come from ``order_statistics``, so no profile gathers a
+exact quantiles come from ``exact_quantiles``, so no profile gathers a
 column in one task.
 """
 
@@ -58,9 +58,7 @@ def cleaning_summary(parsed: DataFrame, approx: bool = False, accuracy: int = 10
         out = parsed.withColumn("_kept_price", kept_price).agg(*aggs)
     else:
         first = parsed.agg(*aggs).first()
-        stats = {(): (first["rows_kept"], first["min_price"], first["max_price"])}
-        med = exact_quantiles(parsed.where(keep), "price", [0.5], stats=stats)
-        median = med[()][0] if () in med else None
+        median = (exact_quantiles(parsed.where(keep), "price", [0.5]) or [None])[0]
         out = parsed.sparkSession.createDataFrame(
             [(first["_raw"], first["rows_kept"], first["min_price"], first["max_price"],
               first["mean_price"], median)],
@@ -87,8 +85,7 @@ def describe_column(df: DataFrame, col: str = "price", approx: bool = False,
         out = df.agg(*aggs, *[q.alias(f"p{int(f * 100)}") for q, f in zip(qs, fractions)])
     else:
         first = df.agg(*aggs).first()
-        res = exact_quantiles(df, col, fractions, stats={(): (first["count"], first["min"], first["max"])})
-        qv = res.get((), [None, None, None])
+        qv = exact_quantiles(df, col, fractions) or [None] * len(fractions)
         out = df.sparkSession.createDataFrame(
             [(first["count"], first["mean"], first["std"], first["min"], *qv, first["max"])],
             "count bigint, mean double, std double, min double, p25 double, p50 double, "

@@ -1,237 +1,131 @@
 """Exact and approximate order statistics that never gather a group in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-final task, which breaks when a group holds billions of distinct doubles.
-``order_statistics`` finds exact k-th smallest values by histogram
-refinement instead:
-
-1. one aggregate gives count, min and max per group;
-2. while a target's candidate range still holds more than ``final_limit``
-   values, the rows inside the range are counted into ``bucket_count``
-   equal-width buckets (a partial + final hash aggregate whose output is at
-   most ``targets x bucket_count`` rows), and the range shrinks to the bucket
-   holding the wanted rank;
-3. the few values left in each range are sorted inside one bounded group.
-
-Only per-target statistics (a handful of numbers) reach the driver. Bucket
-numbers are a non-decreasing function of the value, so a bucket is exactly
-the set of values between its own min and max, ties never straddle buckets,
-and every round removes at least the range's min or max.
-
-Quantiles interpolate linearly between order statistics: with n values
-v0 <= ... <= v(n-1) and h = f (n - 1), q(f) = v[floor h] + (h - floor h)
-(v[floor h + 1] - v[floor h]).
+Spark's exact ``percentile`` keeps every distinct value of a group in one final task, which breaks
+when a group holds billions of them. Two ways around that are here:
+
+``quantile_table`` finds quantiles of any number of groups. Equal values are counted first, with
+map-side combine. The distinct ones are sorted over all tasks, which tells how many rows of a group
+lie before each partition, and only the partitions that hold a wanted rank are looked into.
+
+``key_ranks`` cuts groups by an evenly spread whole-number key, such as a hash. It needs no sort: each
+pass counts the rows in a few thousand equal ranges of the key and goes on in the one that holds the
+wanted rank.
+
+Quantiles interpolate linearly between order statistics: with n values v0 <= ... <= v(n-1) and
+h = f (n - 1), q(f) = v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h]).
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 4096
-DEFAULT_FINAL_LIMIT = 200_000
-MAX_GROUPS = 100_000
-MAX_ROUNDS = 64
+from homescope.operators.ordering import sorted_rows
+
+KEY_BUCKETS = 4096
+#: A range of keys with at most this many rows is sorted instead of divided again.
+SORTED_ROWS = 200_000
 # percentile_approx accuracy; its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
 
 
-@dataclass
-class _Target:
-    group: tuple
-    k: int          # wanted rank, 0-based, within the group
-    lo: object      # candidate range, inclusive
-    hi: object
-    below: int      # values of the group strictly below lo
-    count: int      # values of the group inside [lo, hi]
-
-
-def _join_condition(left: DataFrame, right: DataFrame, by):
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & left[c].eqNullSafe(right[f"_g_{c}"])
-    return cond
-
-
-def _targets_frame(spark, targets: list[_Target], by, by_types, value_type) -> DataFrame:
-    fields = [T.StructField(f"_g_{c}", t) for c, t in zip(by, by_types)]
-    fields += [
-        T.StructField("_tid", T.LongType()),
-        T.StructField("_k", T.LongType()),
-        T.StructField("_lo", value_type),
-        T.StructField("_hi", value_type),
-        T.StructField("_below", T.LongType()),
-    ]
-    rows = [tuple(t.group) + (i, t.k, t.lo, t.hi, t.below) for i, t in targets]
-    return spark.createDataFrame(rows, T.StructType(fields))
+def quantile_table(df: DataFrame, value: str, fractions, by=()) -> DataFrame:
+    """Exact quantiles per group of ``by``: its columns, n (non-null values) and quantiles.
+
+    ``quantiles`` is an array in the order of ``fractions``. A null in ``by`` is a group of its own, and
+    groups without a value are absent.
+    """
+    group = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0).alias("all"))
+    counts = df.select(group.alias("g"), F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
+    counts = sorted_rows(counts.groupBy("g", "v").agg(F.count("*").alias("c")), "g", "v", part="part")
+
+    # One row for each group and partition that holds some of it.
+    so_far = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    shares = counts.groupBy("g", "part").agg(F.sum("c").alias("held")).select(
+        "g", "part", "held", (F.sum("held").over(so_far) - F.col("held")).alias("before"),
+        F.sum("held").over(Window.partitionBy("g")).alias("n"),
+    )
+    places = F.array(*[F.lit(float(f)) * (F.col("n") - 1) for f in fractions])
+    ranks = F.flatten(F.transform(places, lambda h: F.array(F.floor(h), F.least(F.floor(h) + 1, F.col("n") - 1))))
+    wanted = F.filter(F.array_distinct(ranks), lambda k: (k >= F.col("before")) & (k < F.col("before") + F.col("held")))
+    shares = shares.withColumn("ranks", wanted).where(F.size("ranks") > 0).select("g", "part", "before", "n", "ranks")
+
+    # Values up to and including each one, within a group's share of one partition.
+    running = F.sum("c").over(Window.partitionBy("g", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    looked_into = counts.join(shares, ["g", "part"]).withColumn("upto", F.col("before") + running)
+    hits = F.filter("ranks", lambda k: (k >= F.col("upto") - F.col("c")) & (k < F.col("upto")))
+    found = looked_into.select("g", "n", "v", F.explode(hits).alias("k")).groupBy("g", "n").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("at"))
+
+    def interpolated(h):
+        low = F.element_at("at", F.floor(h))
+        high = F.element_at("at", F.least(F.floor(h) + 1, F.col("n") - 1))
+        return F.when(h == F.floor(h), low).otherwise(low + (h - F.floor(h)) * (high - low))
+
+    return found.select(*([F.col(f"g.{c}").alias(c) for c in by]), "n", F.transform(places, interpolated).alias("quantiles"))
+
 
+def exact_quantiles(df: DataFrame, value: str, fractions) -> list | None:
+    """Interpolated quantiles over the whole frame; None when it has no values."""
+    row = quantile_table(df, value, fractions).first()
+    return None if row is None else list(row["quantiles"])
 
-def order_statistics(df: DataFrame, value: str, ranks, by=(),
-                     bucket_count: int = DEFAULT_BUCKETS,
-                     final_limit: int = DEFAULT_FINAL_LIMIT, stats: dict | None = None):
-    """Exact k-th smallest non-null values of ``value`` per group of ``by``.
 
-    ``ranks(group, n)`` returns the 0-based ranks wanted for a group of n
-    values. Returns ``(counts, found)``: counts maps group -> n and found maps
-    (group, k) -> (value, values strictly below it). ``stats`` may pass the
-    per-group (count, min, max) of the non-null values when an aggregate the
-    caller runs anyway already has them, saving the first pass.
+@dataclass
+class _Range:
+    group: tuple
+    low: int        # inclusive
+    high: int
+    below: int      # keys of the group below low
+    count: int      # keys of the group within
+    ranks: list     # wanted ranks within, 0-based in the group
+
+
+def _in_ranges(df: DataFrame, key: str, by, ranges: list) -> DataFrame:
+    """The keys that lie in one of ``ranges``, with the range's number and data."""
+    fields = [T.StructField(f"g_{i}", df.schema[c].dataType) for i, c in enumerate(by)]
+    fields += [T.StructField(c, T.LongType()) for c in ("number", "low", "high", "below")]
+    fields.append(T.StructField("ranks", T.ArrayType(T.LongType())))
+    rows = [(*r.group, i, r.low, r.high, r.below, r.ranks) for i, r in enumerate(ranges)]
+    wanted = df.sparkSession.createDataFrame(rows, T.StructType(fields))
+    keys = df.select(F.col(key).alias("v"), *[F.col(c).alias(f"k_{i}") for i, c in enumerate(by)])
+    same = F.col("v").between(F.col("low"), F.col("high"))
+    for i in range(len(by)):
+        same = same & F.col(f"k_{i}").eqNullSafe(F.col(f"g_{i}"))
+    return keys.join(F.broadcast(wanted), same)
+
+
+def key_ranks(df: DataFrame, key: str, wanted: dict, sizes: dict, high: int, by=(),
+              bucket_count: int = KEY_BUCKETS, sorted_rows: int = SORTED_ROWS) -> dict:
+    """The keys at given ranks of a few groups: {(group, rank): (key, keys below it)}.
+
+    ``key`` is a whole number from 0 to ``high``, never null. ``wanted`` lists each group's ranks, from 0, and
+    ``sizes`` its rows, both by the values of ``by``. Ranks that share a range of keys are searched together.
     """
-    by = tuple(by)
-    base = df.select(*[F.col(c) for c in by], F.col(value).alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    value_type = base.schema["_v"].dataType
-    integral = isinstance(value_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    if not integral and not isinstance(value_type, T.DoubleType):
-        base = base.withColumn("_v", F.col("_v").cast("double"))
-        value_type = T.DoubleType()
-    by_types = [base.schema[c].dataType for c in by]
-    spark = df.sparkSession
-
-    if stats is None:
-        rows = base.groupBy(*by).agg(
-            F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
-        ).limit(MAX_GROUPS + 1).collect()
-        if len(rows) > MAX_GROUPS:
-            raise ValueError(
-                f"exact order statistics support at most {MAX_GROUPS} groups; "
-                "use approx_quantile_columns for finer grouping"
-            )
-        stats = {tuple(r[c] for c in by): (int(r["_n"]), r["_min"], r["_max"]) for r in rows}
-    counts = {}
-    targets: list[_Target] = []
-    for group, (n, lo, hi) in stats.items():
-        if n == 0:
-            continue
-        if integral:
-            lo, hi = int(lo), int(hi)
-        else:
-            lo, hi = float(lo), float(hi)
-        counts[group] = n
-        for k in sorted(set(ranks(group, n))):
-            targets.append(_Target(group, int(k), lo, hi, 0, n))
-
-    found = {}
-    for _ in range(MAX_ROUNDS):
-        active = [(i, t) for i, t in enumerate(targets)
-                  if t.lo != t.hi and t.count > final_limit]
-        if not active:
-            break
-        tf = _targets_frame(spark, active, by, by_types, value_type)
-        joined = base.join(F.broadcast(tf), _join_condition(base, tf, by)).where(
-            F.col("_v").between(F.col("_lo"), F.col("_hi"))
-        )
-        if integral:
-            pos = (F.col("_v") - F.col("_lo")).cast("double") / (
-                F.col("_hi") - F.col("_lo")).cast("double")
-        else:
-            pos = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
-        bucket = F.least(F.floor(pos * bucket_count), F.lit(bucket_count - 1)).cast("int")
-        hist = joined.groupBy("_tid", "_k", "_below", bucket.alias("_b")).agg(
-            F.count("_v").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-        )
-        w = Window.partitionBy("_tid").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        chosen = (
-            hist.withColumn("_cum", F.sum("_c").over(w))
-            .where((F.col("_below") + F.col("_cum") - F.col("_c") <= F.col("_k"))
-                   & (F.col("_k") < F.col("_below") + F.col("_cum")))
-            .select("_tid", "_c", "_cum", "_bmin", "_bmax")
-            .collect()
-        )
-        for row in chosen:
-            t = targets[row["_tid"]]
-            t.below = t.below + int(row["_cum"]) - int(row["_c"])
-            t.lo, t.hi, t.count = row["_bmin"], row["_bmax"], int(row["_c"])
-    else:
-        raise RuntimeError("order statistics did not converge")
-
-    # Final pick: targets sharing a candidate range (typically several ranks
-    # of one group that never needed refinement) sort that range once.
-    ranges: dict = {}
-    for t in targets:
-        if t.lo == t.hi:
-            found[(t.group, t.k)] = (t.lo, t.below)
-        else:
-            ranges.setdefault((t.group, t.lo, t.hi, t.below), []).append(t.k)
+    ranges = [_Range(g, 0, high, 0, sizes[g], sorted(set(ks))) for g, ks in wanted.items() if ks]
+    while large := [r for r in ranges if r.count > sorted_rows and r.low < r.high]:
+        ranges = [r for r in ranges if r.count <= sorted_rows or r.low == r.high]
+        width = F.expr(f"(high - low) div {bucket_count} + 1")
+        held = _in_ranges(df, key, by, large).groupBy("number", "below", "ranks", F.call_function("div", F.col("v") - F.col("low"), width).alias("bucket")).agg(
+            F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        running = F.sum("n").over(Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+        held = held.withColumn("upto", F.col("below") + running)
+        hits = F.filter("ranks", lambda k: (k >= F.col("upto") - F.col("n")) & (k < F.col("upto")))
+        for r in held.withColumn("ranks", hits).where(F.size("ranks") > 0).collect():
+            ranges.append(_Range(large[r["number"]].group, r["low"], r["high"], r["upto"] - r["n"], r["n"], list(r["ranks"])))
+    single = [r for r in ranges if r.low == r.high]
+    found = {(r.group, k): (r.low, r.below) for r in single for k in r.ranks}
+    ranges = [r for r in ranges if r.low < r.high]
     if ranges:
-        fields = [T.StructField(f"_g_{c}", bt) for c, bt in zip(by, by_types)]
-        fields += [
-            T.StructField("_rid", T.LongType()), T.StructField("_lo", value_type),
-            T.StructField("_hi", value_type), T.StructField("_below", T.LongType()),
-            T.StructField("_ks", T.ArrayType(T.LongType())),
-        ]
-        keys = list(ranges)
-        rows = [tuple(g) + (i, lo, hi, below, sorted(set(ranges[(g, lo, hi, below)])))
-                for i, (g, lo, hi, below) in enumerate(keys)]
-        rf = spark.createDataFrame(rows, T.StructType(fields))
-        sorted_ranges = (
-            base.join(F.broadcast(rf), _join_condition(base, rf, by))
-            .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .groupBy("_rid", "_below", "_ks")
-            .agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-        )
-        picks = sorted_ranges.select(
-            "_rid",
-            F.explode(F.transform("_ks", lambda k: F.struct(
-                k.alias("k"),
-                F.element_at("_s", (k - F.col("_below") + 1).cast("int")).alias("v"),
-            ))).alias("_p"),
-            "_s", "_below",
-        ).select(
-            "_rid", F.col("_p.k").alias("_k"), F.col("_p.v").alias("_val"),
-            (F.col("_below") + F.array_position("_s", F.col("_p.v")) - 1).alias("_less"),
-        ).collect()
-        for row in picks:
-            group = keys[row["_rid"]][0]
-            found[(group, int(row["_k"]))] = (row["_val"], int(row["_less"]))
-    return counts, found
-
-
-def _interpolation_ranks(fractions):
-    def ranks(_group, n):
-        out = []
-        for f in fractions:
-            if n == 0:
-                continue
-            h = f * (n - 1)
-            out.append(math.floor(h))
-            out.append(min(math.floor(h) + 1, n - 1))
-        return out
-    return ranks
-
-
-def exact_quantiles(df: DataFrame, value: str, fractions, by=(), **kwargs) -> dict:
-    """Interpolated quantiles per group: {group: [q(f) for f in fractions]}.
-
-    Groups with no non-null value are absent from the result. Keyword
-    arguments pass to ``order_statistics`` (for example known ``stats``).
-    """
-    fractions = [float(f) for f in fractions]
-    counts, found = order_statistics(df, value, _interpolation_ranks(fractions), by, **kwargs)
-    result = {}
-    for group, n in counts.items():
-        qs = []
-        for f in fractions:
-            h = f * (n - 1)
-            lo_k = math.floor(h)
-            hi_k = min(lo_k + 1, n - 1)
-            lo_v = float(found[(group, lo_k)][0])
-            hi_v = float(found[(group, hi_k)][0])
-            frac = h - lo_k
-            qs.append(lo_v if frac == 0 else lo_v + frac * (hi_v - lo_v))
-        result[group] = qs
-    return result
-
-
-def exact_quantile(df: DataFrame, value: str, fraction: float, **kwargs):
-    """One interpolated quantile over the whole frame; None when it has no values."""
-    res = exact_quantiles(df, value, [fraction], **kwargs)
-    return res[()][0] if () in res else None
+        keys = _in_ranges(df, key, by, ranges).groupBy("number", "below", "ranks").agg(F.sort_array(F.collect_list("v")).alias("s"))
+        picked = F.transform("ranks", lambda k: F.element_at("s", (k - F.col("below") + 1).cast("int")))
+        picked = keys.select("number", F.explode(F.arrays_zip("ranks", picked.alias("v"))).alias("p"), "below", "s")
+        for r in picked.select("number", "p.*", (F.col("below") + F.array_position("s", F.col("p.v")) - 1).alias("less")).collect():
+            found[(ranges[r["number"]].group, r["ranks"])] = (r["v"], r["less"])
+    return found
 
 
 def approx_quantile_columns(value: str, fractions, accuracy: int = DEFAULT_ACCURACY):

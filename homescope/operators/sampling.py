@@ -3,7 +3,7 @@
 Row selection is exact and independent of partitioning. Each row gets a
 64-bit order key from ``md5(seed:salt:listing_id)``; a segment of a group is
 the set of rows between two exact order statistics of that key, found by
-``order_statistics`` without ranking the whole group in one task. Rows that
+``key_ranks`` without ranking the whole group in one task. Rows that
 tie on the key (copies of one listing) are numbered by ``spread_copies``,
 which never gathers a hot group of copies in one task.
 """
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homescope.operators.copies import spread_copies
-from homescope.operators.quantiles import exact_quantiles, order_statistics
+from homescope.operators.quantiles import exact_quantiles, key_ranks
 from homescope.session import attach
 
 SPLIT_SALT = "split"
 FOLD_SALT = "fold"
+KEY_HEX_DIGITS = 15
 TUNING_FOLD_SALT = "tuning-fold"
 DEFAULT_SEED = 42
 
@@ -33,7 +34,7 @@ _AT_VALUE, _ALL_BEFORE, _ALL_AFTER = 0, 1, 2
 def order_key(key: str, seed: int, salt: str):
     """A 60-bit non-negative order key from the md5 of 'seed:salt:key'."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(salt), F.col(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return F.conv(F.substring(F.md5(text), 1, KEY_HEX_DIGITS), 16, 10).cast("long")
 
 
 def quantile_bin_count(n: int, max_bins: int = 5) -> int:
@@ -43,15 +44,11 @@ def quantile_bin_count(n: int, max_bins: int = 5) -> int:
 
 def quantile_bin_edges(df: DataFrame, col: str = "price", q: int | None = None):
     """Distinct interpolated quantile edges at i / q, i = 0..q, and the q used."""
-    r = df.agg(F.count(col), F.min(col), F.max(col)).first()
-    n = int(r[0])
     if q is None:
-        q = quantile_bin_count(n)
+        q = quantile_bin_count(df.where(F.col(col).isNotNull()).count())
     if q <= 1:
         return [], q
-    res = exact_quantiles(df, col, [i / q for i in range(q + 1)], stats={(): (n, r[1], r[2])})
-    edges = sorted(set(res.get((), [])))
-    return edges, q
+    return sorted(set(exact_quantiles(df, col, [i / q for i in range(q + 1)]) or [])), q
 
 
 def bin_by_edges(col: str, edges, out: str = "price_bin"):
@@ -100,10 +97,10 @@ def _cut_condition(df: DataFrame, cut_df: DataFrame, by):
     return cond
 
 
-def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segment") -> DataFrame:
-    """Cut each group, ordered by ``key``, into consecutive segments of exact sizes.
+def rank_segments(df: DataFrame, key: str, cuts: dict, sizes: dict, by=(), out: str = "segment") -> DataFrame:
+    """Cut each group, ordered by an ``order_key``, into consecutive segments of exact sizes.
 
-    ``cuts[group]`` lists ascending rank cuts: a cut c sends the c smallest
+    ``sizes`` has the rows of each group. ``cuts[group]`` lists ascending rank cuts: a cut c sends the c smallest
     rows of the group to earlier segments. Each row gets ``out`` = the number
     of cuts it lies after. Rows tying on ``key`` at a cut (copies of one
     listing) are numbered by ``spread_copies``; only the few distinct tied
@@ -112,14 +109,12 @@ def rank_segments(df: DataFrame, key: str, cuts: dict, by=(), out: str = "segmen
     by = tuple(by)
     wanted = {g: sorted(cs) for g, cs in cuts.items()}
 
-    def ranks(group, n):
-        return [c - 1 for c in wanted.get(group, []) if 0 < c < n]
-
-    counts, found = order_statistics(df, key, ranks, by)
+    inner = {g: [c - 1 for c in cs if 0 < c < sizes[g]] for g, cs in wanted.items() if g in sizes}
+    found = key_ranks(df, key, inner, sizes, 16**KEY_HEX_DIGITS - 1, by)
     spark = df.sparkSession
     key_type = df.schema[key].dataType
     cut_rows = []
-    for group, n in counts.items():
+    for group, n in sizes.items():
         entries = []
         for c in wanted.get(group, []):
             if c >= n:
@@ -196,9 +191,9 @@ def stratified_split(df: DataFrame, key: str = "listing_id", strata: str = "pric
     keyed = df.withColumn("_ok", order_key(key, seed, SPLIT_SALT))
     if len(sizes) > 1:
         quotas = largest_remainder_quotas(sizes, t)
-        seg = rank_segments(keyed, "_ok", {(g,): [q] for g, q in quotas.items()}, by=(strata,), out="_seg")
+        seg = rank_segments(keyed, "_ok", {(g,): [q] for g, q in quotas.items()}, {(g,): s for g, s in sizes.items()}, by=(strata,), out="_seg")
     else:
-        seg = rank_segments(keyed, "_ok", {(): [t]}, out="_seg")
+        seg = rank_segments(keyed, "_ok", {(): [t]}, {(): n}, out="_seg")
     return seg.withColumn(out, F.when(F.col("_seg") == 0, F.lit("test")).otherwise(F.lit("train"))).drop("_ok", "_seg")
 
 
@@ -221,4 +216,4 @@ def assign_folds(df: DataFrame, k: int, key: str = "listing_id", seed: int = DEF
     sizes = fold_sizes(m, k)
     cuts = [sum(sizes[: i + 1]) for i in range(k - 1)]
     keyed = df.withColumn("_ok", order_key(key, seed, salt))
-    return rank_segments(keyed, "_ok", {(): cuts}, out=out).drop("_ok")
+    return rank_segments(keyed, "_ok", {(): cuts}, {(): m}, out=out).drop("_ok")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from homescope.functions import features as fx
 from homescope.functions.parsing import NUMERIC_PATTERN, finite, whole_number_int
 from homescope.functions.text import dollars
-from homescope.operators.cleaning import encode_status
+from homescope.operators.cleaning import StatusCodes, encode_status
 
 Z_95 = 1.96
 REQUEST_FIELDS = ("beds", "baths", "sqft", "days_on_market", "status")
@@ -112,7 +112,7 @@ def serving_features(valid: DataFrame, key: str = "request_id", keep=()) -> Data
     return valid.select(key, *passed, *[c.cast("double").alias(n) for n, c in cols.items()])
 
 
-def consistent_features(valid: DataFrame, status_codes: dict, medians: dict | None = None,
+def consistent_features(valid: DataFrame, status_codes: StatusCodes, medians: dict | None = None,
                         key: str = "request_id", keep=()) -> DataFrame:
     """The 13 leak-free features of valid requests under the training definitions.
 

@@ -206,26 +206,28 @@ class PriceModel:
             "has_squares": self.squares is not None,
             "params": asdict(self.params),
             "luxury_threshold": self.listing_state.luxury_threshold,
-            "status_codes": self.listing_state.status_codes,
+            "n_statuses": self.listing_state.codes.size,
             "medians": {k: [m, n] for k, (m, n) in self.medians.items()},
             "price_min": self.price_min,
             "price_max": self.price_max,
         }
+        self.listing_state.codes.table.write.mode("overwrite").parquet(f"{base}/statuses")
         spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1) \
             .write.mode("overwrite").text(f"{base}/state")
 
     @classmethod
     def load(cls, spark, path: str) -> "PriceModel":
         """Read a model written by ``save``."""
-        from homescope.operators.cleaning import ListingState
+        from homescope.operators.cleaning import ListingState, StatusCodes
         base = path.rstrip("/")
         state = json.loads(spark.read.text(f"{base}/state").first()[0])
         forest = RandomForestRegressionModel.load(f"{base}/forest")
         squares = RandomForestRegressionModel.load(f"{base}/squares") if state["has_squares"] else None
+        codes = StatusCodes(spark.read.parquet(f"{base}/statuses"), state["n_statuses"])
         return cls(
             forest=forest, squares=squares, features=tuple(state["features"]),
             params=ForestParams(**state["params"]),
-            listing_state=ListingState(state["luxury_threshold"], dict(state["status_codes"])),
+            listing_state=ListingState(state["luxury_threshold"], codes),
             medians={k: (v[0], v[1]) for k, v in state["medians"].items()},
             price_min=state["price_min"], price_max=state["price_max"],
         )

@@ -58,36 +58,30 @@ def size_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _luxury_frame(parsed: DataFrame, threshold, priced) -> DataFrame:
+def _luxury_frame(parsed: DataFrame, threshold) -> DataFrame:
     thr = F.lit(threshold).cast("double")
-    return parsed.agg(F.count_if(F.col("price") >= thr).alias("luxury_rows")).select(
-        thr.alias("price_p75"), F.lit(priced).cast("long").alias("priced_rows"), "luxury_rows"
+    return parsed.agg(F.count("price").alias("priced_rows"), F.count_if(F.col("price") >= thr).alias("luxury_rows")).select(
+        thr.alias("price_p75"), "priced_rows", "luxury_rows"
     )
 
 
 def luxury_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 75th percentile of all parsed prices, before any row is dropped."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
-    threshold, priced = cleaning.luxury_threshold(parsed)
-    return _luxury_frame(parsed, threshold, priced)
+    return _luxury_frame(parsed, cleaning.luxury_threshold(parsed))
 
 
 def approx_luxury_threshold(spark: SparkSession, data_dir: str,
                             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The luxury threshold from one percentile_approx pass, for very large tables."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
-    stats = parsed.agg(
-        F.percentile_approx("price", 0.75, accuracy).alias("p75"), F.count("price").alias("n")
-    ).first()
-    return _luxury_frame(parsed, stats["p75"], stats["n"])
+    return _luxury_frame(parsed, parsed.agg(F.percentile_approx("price", 0.75, accuracy)).first()[0])
 
 
 def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status vocabulary over all raw rows: code-point order, NULL last."""
     parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir))
-    vocab = cleaning.status_vocabulary(parsed)
-    rows = [(s, i, n) for i, (s, n) in enumerate(vocab)]
-    return spark.createDataFrame(rows, "status string, status_encoded int, n bigint")
+    return cleaning.status_vocabulary(parsed)
 
 
 def preprocess_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +171,6 @@ def explore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return price.unionByName(ranges).unionByName(status).unionByName(sizes).unionByName(corr)
 
 
-def _prepared(spark: SparkSession, data_dir: str):
-    rows, state = cleaning.preprocess_listings(read_listings(spark, data_dir))
-    prepared, medians = preparation.prepare_features(rows)
-    return rows, prepared, medians
-
-
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and non-null count of each model feature over cleaned listings."""
     rows, _ = cleaning.preprocess_listings(read_listings(spark, data_dir))
@@ -197,8 +185,8 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows: the features in training order with gaps filled by their medians."""
-    _, prepared, _ = _prepared(spark, data_dir)
-    return prepared
+    rows, _ = cleaning.preprocess_listings(read_listings(spark, data_dir))
+    return preparation.prepare_features(rows, preparation.missing_medians(rows))[0]
 
 
 def _model_prices(spark: SparkSession, data_dir: str) -> DataFrame:

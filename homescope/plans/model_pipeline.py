@@ -185,7 +185,7 @@ def price_validated(model: PriceModel, validated: DataFrame, with_band: bool = T
     if mode == "serving":
         feats = scoring.serving_features(validated, key=key, keep=validated.columns)
     else:
-        feats = scoring.consistent_features(validated, model.listing_state.status_codes, model.medians,
+        feats = scoring.consistent_features(validated, model.listing_state.codes, model.medians,
                                             key=key, keep=validated.columns)
     missing = [f for f in model.features if f not in feats.columns]
     if missing:

@@ -36,7 +36,7 @@ def consistent_request_features(spark: SparkSession, data_dir: str) -> DataFrame
     """
     raw = read_listings(spark, data_dir)
     parsed = cleaning.parse_listing_fields(raw)
-    codes = {s: i for i, (s, _) in enumerate(v for v in cleaning.status_vocabulary(parsed) if v[0] is not None)}
+    codes = cleaning.StatusCodes.learn(parsed)
     medians = preparation.feature_medians(cleaning.clean_listings(raw), ("days_on_market_log",))
     return scoring.consistent_features(_valid(spark, data_dir), codes, medians).select(
         "request_id", *LEAK_FREE_FEATURES

@@ -104,7 +104,17 @@ def test_status_codes_are_exact_and_null_last(spark):
     rows = [(i, "$1", "1", "1", "100", "1", s) for i, s in
             enumerate(["ACTIVE", "ACTIVE ", "Active", None, "PENDING", "ACTIVE"])]
     vocab = cleaning.status_vocabulary(cleaning.parse_listing_fields(spark.createDataFrame(rows, SCHEMA)))
-    assert vocab == [("ACTIVE", 2), ("ACTIVE ", 1), ("Active", 1), ("PENDING", 1), (None, 1)]
+    got = [tuple(r) for r in vocab.orderBy("status_encoded").collect()]
+    assert got == [("ACTIVE", 0, 2), ("ACTIVE ", 1, 1), ("Active", 2, 1), ("PENDING", 3, 1), (None, 4, 1)]
+
+
+def test_status_codes_have_no_limit(spark):
+    rows = spark.range(250_000).selectExpr("hex(id) AS status").unionAll(spark.range(3).selectExpr("CAST(NULL AS string)")).repartition(6)
+    codes = cleaning.StatusCodes.learn(rows)
+    want = sorted(f"{i:X}" for i in range(250_000))
+    assert codes.size == 250_000 and list(codes.as_dict()) == want
+    coded = cleaning.encode_status(spark.createDataFrame([(want[7],), (None,), ("?",)], "status string"), codes).collect()
+    assert {r["status"]: r["status_encoded"] for r in coded} == {want[7]: 7, None: 250_000, "?": 250_000}
 
 
 def test_no_infinite_or_nan_features(spark):

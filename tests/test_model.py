@@ -96,7 +96,9 @@ def test_save_and_load_round_trip(run, spark, small_dir, scratch):
     run.model.save(spark, path)
     loaded = PriceModel.load(spark, path)
     assert loaded.features == run.model.features and loaded.params == run.model.params
-    assert loaded.listing_state == run.model.listing_state and loaded.medians == run.model.medians
+    state, kept = loaded.listing_state, run.model.listing_state
+    assert (state.luxury_threshold, state.status_codes, state.codes.size) == (kept.luxury_threshold, kept.status_codes, kept.codes.size)
+    assert loaded.medians == run.model.medians
     requests = read_price_requests(spark, small_dir)
     a = price_request_table(run.model, requests).select("request_id", "predicted_price", "prediction_std")
     b = price_request_table(loaded, requests).select("request_id", "predicted_price", "prediction_std")

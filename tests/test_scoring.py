@@ -3,6 +3,7 @@
 import pytest
 
 from homescope.operators import scoring
+from homescope.operators.cleaning import StatusCodes
 
 SCHEMA = "request_id bigint, beds string, baths string, sqft string, days_on_market string, status string"
 # Made-up request: the form's default values.
@@ -57,7 +58,8 @@ def test_serving_features_rules(spark):
 def test_consistent_features_rules(spark):
     df = spark.createDataFrame([(1, "3", "0", "600", None, "PENDING"), (2, "3", "1", "0", "5", "NEW")], SCHEMA)
     valid = scoring.validate_requests(df)
-    codes = {"ACTIVE": 0, "CONTINGENT": 1, "PENDING": 2}
+    table = spark.createDataFrame([("ACTIVE", 0), ("CONTINGENT", 1), ("PENDING", 2)], "status string, status_encoded int")
+    codes = StatusCodes(table, 3)
     rows = {r["request_id"]: r for r in scoring.consistent_features(valid, codes).collect()}
     assert rows[1]["bed_bath_ratio"] == 6.0 and rows[1]["status_encoded"] == 2.0
     assert rows[2]["size_category_encoded"] == -1.0 and rows[2]["status_encoded"] == 3.0
