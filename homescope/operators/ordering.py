@@ -27,3 +27,13 @@ def number_rows(df: DataFrame, *order: str, out: str = "place") -> DataFrame:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = laid.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     return laid.join(F.broadcast(starts), "_part").withColumn(out, F.col("_start") + F.col("_row")).drop("_part", "_row", "_start")
+
+
+def running_total(df: DataFrame, *order: str, amount: str, out: str = "before") -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come before each one in the order of all rows."""
+    laid = sorted_rows(df, *order)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = laid.groupBy("_part").agg(F.sum(amount).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    laid = laid.withColumn("_inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    return laid.join(F.broadcast(sums), "_part").withColumn(out, F.col("_start") + F.col("_inside")).drop("_part", "_row", "_start", "_inside")

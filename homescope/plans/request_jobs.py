@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.functions.features import LEAK_FREE_FEATURES, MODEL_FEATURES
-from homescope.operators import cleaning, preparation, scoring
+from homescope.operators import cleaning, comparables, preparation, scoring
 from homescope.plans import model_pipeline
 from homescope.sources import read_listings, read_price_requests, read_tree_predictions
 
@@ -43,6 +43,12 @@ def consistent_request_features(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five real listings most like the home of each valid request, with their asking prices."""
+    listings = cleaning.clean_listings(read_listings(spark, data_dir)).where("price > 0")
+    return comparables.comparable_listings(_valid(spark, data_dir), listings)
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean forest prediction for every valid request (the default model)."""
     run = model_pipeline.default_run(read_listings(spark, data_dir))

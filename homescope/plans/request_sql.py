@@ -3,6 +3,8 @@
 Tables: ``price_requests`` and ``tree_predictions`` (DuckDB dialect).
 """
 
+from homescope.plans.listing_sql import PREPROCESSED_CTE
+
 WHOLE_RE = r"'^ *[+-]?[0-9]+ *$'"
 NUMBER_RE = r"'^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$'"
 
@@ -106,3 +108,15 @@ REQUEST_ERROR_COUNTS_SQL = f"""WITH {VALIDATED_CTE}
 SELECT error_kind, error_field, count(*) AS n,
        count(*) FILTER (WHERE NOT in_range AND error_kind IS NULL) AS out_of_range
 FROM validated GROUP BY error_kind, error_field"""
+
+
+COMPARABLE_LISTINGS_SQL = f"""
+WITH {PREPROCESSED_CTE},
+requests AS (SELECT DISTINCT request_id, beds, baths, sqft FROM ({VALIDATE_REQUESTS_SQL}) WHERE error_kind IS NULL),
+offers AS (SELECT DISTINCT listing_id, price, beds, baths, sqft FROM preprocessed WHERE price > 0),
+ranked AS (
+  SELECT r.request_id, o.listing_id, o.price, o.sqft, abs(o.sqft - r.sqft) AS sqft_diff,
+         CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY abs(o.sqft - r.sqft), o.listing_id) AS INTEGER) AS comp_rank
+  FROM requests r JOIN offers o ON r.beds = o.beds AND r.baths = o.baths)
+SELECT request_id, comp_rank, listing_id, price, sqft, sqft_diff FROM ranked WHERE comp_rank <= 5
+"""

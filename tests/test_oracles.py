@@ -42,6 +42,7 @@ CASES = [
     (VJ.model_scorecard, V.MODEL_SCORECARD_SQL),
     (RJ.validate_requests, R.VALIDATE_REQUESTS_SQL),
     (RJ.request_features, R.REQUEST_FEATURES_SQL),
+    (RJ.comparable_listings, R.COMPARABLE_LISTINGS_SQL),
     (RJ.prediction_band, R.PREDICTION_BAND_SQL),
     (RJ.format_estimates, R.FORMAT_ESTIMATES_SQL),
     (RS.request_error_counts_stream, R.REQUEST_ERROR_COUNTS_SQL),
