@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 
 from homescope.plans import listing_jobs, model_jobs, request_jobs, valuation_jobs
-from homescope.streaming import requests as request_streams
+from homescope.streaming import latency, requests as request_streams
 
-_MODULES = (listing_jobs, valuation_jobs, request_jobs, model_jobs, request_streams)
+_MODULES = (listing_jobs, valuation_jobs, request_jobs, model_jobs, request_streams, latency)
 
 
 def jobs() -> dict:

@@ -51,7 +51,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _fresh_folders(spark: SparkSession, name: str) -> tuple:
+def fresh_folders(spark: SparkSession, name: str) -> tuple:
     base = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -70,7 +70,7 @@ def append_to_files(stream: DataFrame, output: str, checkpoint: str, available_n
     return writer.start()
 
 
-def _drain(query) -> None:
+def drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -138,28 +138,28 @@ def latest_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def validate_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests validated as they arrive; the drained output of a fresh run."""
-    output, ckpt = _fresh_folders(spark, "validate-requests")
-    _drain(run_validate_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
+    output, ckpt = fresh_folders(spark, "validate-requests")
+    drain(run_validate_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
     return spark.read.parquet(output)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests priced as they arrive with a model trained once before the stream."""
     model = model_pipeline.default_run(read_listings(spark, data_dir)).model
-    output, ckpt = _fresh_folders(spark, "score-requests")
-    _drain(run_score_stream(model, read_stream(spark, data_dir, "price_requests"), output, ckpt))
+    output, ckpt = fresh_folders(spark, "score-requests")
+    drain(run_score_stream(model, read_stream(spark, data_dir, "price_requests"), output, ckpt))
     return spark.read.parquet(output)
 
 
 def prediction_band_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored per-tree predictions turned into estimates as they are produced."""
-    output, ckpt = _fresh_folders(spark, "prediction-band")
-    _drain(run_band_stream(read_stream(spark, data_dir, "tree_predictions"), output, ckpt))
+    output, ckpt = fresh_folders(spark, "prediction-band")
+    drain(run_band_stream(read_stream(spark, data_dir, "tree_predictions"), output, ckpt))
     return spark.read.parquet(output)
 
 
 def request_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running request outcome counts, restart-safe; the newest count of each group."""
-    output, ckpt = _fresh_folders(spark, "request-error-counts")
-    _drain(run_error_count_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
+    output, ckpt = fresh_folders(spark, "request-error-counts")
+    drain(run_error_count_stream(read_stream(spark, data_dir, "price_requests"), output, ckpt))
     return latest_counts(spark, output)
