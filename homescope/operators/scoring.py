@@ -6,14 +6,15 @@ Spark ML's own transform.
 
 The spread band needs the population standard deviation of the trees'
 predictions. Rather than evaluating every tree as a separate expression, the
-fitted model carries a companion "square" forest: the same trees with every
-node value squared. Its prediction is the mean of the squared tree
-predictions, so std = sqrt(E[p^2] - E[p]^2) costs one more forest pass.
+fitted model carries a companion forest: the same trees, with the square of each
+node value's distance from a typical price c. Its prediction is the mean of the trees' squared
+distances, so std = sqrt(E[(p - c)^2] - (E[p] - c)^2) costs one more forest pass.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
@@ -34,6 +35,17 @@ BATHS_RANGE = (1.0, 10.0)
 SQFT_RANGE = (500, 10000)
 DAYS_RANGE = (0, 365)
 
+#: A variance below this share of the squared distance from the centre is rounding.
+ROUNDING = 4e-15
+
+
+@dataclass(frozen=True)
+class SquareForest:
+    """A forest that predicts the mean squared distance of its trees' prices from ``centre``."""
+
+    forest: RandomForestRegressionModel
+    centre: float
+
 
 def validate_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
     """Type raw request fields, report the first failing field, flag form ranges.
@@ -146,10 +158,10 @@ def consistent_features(valid: DataFrame, status_codes: StatusCodes, medians: di
     return coded.select(key, *passed, *[c.cast("double").alias(n) for n, c in cols.items()])
 
 
-def square_forest(spark, forest: RandomForestRegressionModel, folder: str) -> RandomForestRegressionModel:
-    """The same forest with every node value squared, written under ``folder``.
+def square_forest(spark, forest: RandomForestRegressionModel, folder: str, centre: float) -> SquareForest:
+    """The same forest with each node value's squared distance from ``centre``, written under ``folder``.
 
-    Its prediction is the mean over trees of each tree's squared prediction.
+    The nearer ``centre`` is to the prices, the less the spread suffers from rounding.
     Built with Spark reads and writes of the saved model, so it works on any
     shared file system.
     """
@@ -157,13 +169,13 @@ def square_forest(spark, forest: RandomForestRegressionModel, folder: str) -> Ra
     forest.write().save(base)
     nodes = spark.read.parquet(f"{base}/data")
     squared = nodes.withColumn(
-        "nodeData", F.col("nodeData").withField("prediction", F.col("nodeData.prediction") ** 2)
+        "nodeData", F.col("nodeData").withField("prediction", (F.col("nodeData.prediction") - centre) ** 2)
     )
     target = f"{base}-squared"
     squared.write.parquet(f"{target}/data")
     spark.read.text(f"{base}/metadata").coalesce(1).write.text(f"{target}/metadata")
     spark.read.parquet(f"{base}/treesMetadata").write.parquet(f"{target}/treesMetadata")
-    return RandomForestRegressionModel.load(target)
+    return SquareForest(RandomForestRegressionModel.load(target), centre)
 
 
 def predict_prices(forest: RandomForestRegressionModel, features: DataFrame, feature_names,
@@ -176,18 +188,19 @@ def predict_prices(forest: RandomForestRegressionModel, features: DataFrame, fea
     return model.transform(assembled).drop("_features", *feature_names)
 
 
-def predict_with_band(forest: RandomForestRegressionModel, squares: RandomForestRegressionModel,
+def predict_with_band(forest: RandomForestRegressionModel, squares: SquareForest,
                       features: DataFrame, feature_names, z: float = Z_95) -> DataFrame:
     """Prediction, population std of the tree predictions, and the +/- z std band."""
     from homescope.operators.training import assemble
     assembled = assemble(features, feature_names, out="_features")
     mean_model = forest.copy()
     mean_model.setFeaturesCol("_features").setPredictionCol("predicted_price")
-    sq_model = squares.copy()
+    sq_model = squares.forest.copy()
     sq_model.setFeaturesCol("_features").setPredictionCol("_mean_square")
     scored = sq_model.transform(mean_model.transform(assembled))
-    var = F.greatest(F.col("_mean_square") - F.col("predicted_price") * F.col("predicted_price"), F.lit(0.0))
-    std = F.sqrt(var)
+    from_centre = (F.col("predicted_price") - squares.centre) ** 2
+    var = F.col("_mean_square") - from_centre
+    std = F.when(var > ROUNDING * from_centre, F.sqrt(var)).otherwise(0.0)
     return scored.withColumn("prediction_std", std).withColumns({
         "ci_low": F.col("predicted_price") - z * F.col("prediction_std"),
         "ci_high": F.col("predicted_price") + z * F.col("prediction_std"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from homescope.functions.features import MODEL_FEATURES
 from homescope.operators.copies import spread_copies
 from homescope.operators.forest_search import fold_errors
+from homescope.operators.scoring import SquareForest
 from homescope.session import materialize
 
 FEATURES_COL = "features"
@@ -184,7 +185,7 @@ class PriceModel:
     """A fitted price model and everything needed to score with it."""
 
     forest: RandomForestRegressionModel
-    squares: RandomForestRegressionModel | None
+    squares: SquareForest | None
     features: tuple
     params: ForestParams
     listing_state: object
@@ -200,10 +201,10 @@ class PriceModel:
         base = path.rstrip("/")
         self.forest.write().overwrite().save(f"{base}/forest")
         if self.squares is not None:
-            self.squares.write().overwrite().save(f"{base}/squares")
+            self.squares.forest.write().overwrite().save(f"{base}/squares")
         state = {
             "features": list(self.features),
-            "has_squares": self.squares is not None,
+            "centre": None if self.squares is None else self.squares.centre,
             "params": asdict(self.params),
             "luxury_threshold": self.listing_state.luxury_threshold,
             "n_statuses": self.listing_state.codes.size,
@@ -222,7 +223,9 @@ class PriceModel:
         base = path.rstrip("/")
         state = json.loads(spark.read.text(f"{base}/state").first()[0])
         forest = RandomForestRegressionModel.load(f"{base}/forest")
-        squares = RandomForestRegressionModel.load(f"{base}/squares") if state["has_squares"] else None
+        squares = None
+        if state["centre"] is not None:
+            squares = SquareForest(RandomForestRegressionModel.load(f"{base}/squares"), state["centre"])
         codes = StatusCodes(spark.read.parquet(f"{base}/statuses"), state["n_statuses"])
         return cls(
             forest=forest, squares=squares, features=tuple(state["features"]),

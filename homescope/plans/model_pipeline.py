@@ -147,8 +147,8 @@ def _train(raw, params, features, tune, cv_parallelism) -> ModelRun:
     metrics = model_metrics(scored)
     metrics.update({"num_trees": params.num_trees, "n_features": len(features),
                     "cv_mse": cv.cv_mse, "cv_std": cv.cv_std, "folds": cv.folds})
-    price_range = train.agg(F.min("price"), F.max("price")).first()
-    squares = scoring.square_forest(spark, forest, f"{checkpoint_dir(spark)}/models")
+    price_range = train.agg(F.min("price"), F.max("price"), F.avg("price")).first()
+    squares = scoring.square_forest(spark, forest, f"{checkpoint_dir(spark)}/models", price_range[2])
     model = PriceModel(
         forest=forest, squares=squares, features=features, params=params, listing_state=state,
         medians=medians, price_min=price_range[0], price_max=price_range[1],

@@ -65,6 +65,16 @@ def test_square_forest_spread_equals_per_tree_spread(run, spark, small_dir):
         assert g["ci_high"] - g["predicted_price"] == pytest.approx(g["predicted_price"] - g["ci_low"])
 
 
+def test_trees_that_agree_have_no_spread(spark, scratch):
+    rows = [(i, 123_456.7 + 600_000 * (i % 2), float(i % 2)) for i in range(40)]
+    table = training.training_table(spark.createDataFrame(rows, "listing_id long, price double, side double"), ("side",))
+    forest = training.fit_forest(table, ForestParams(num_trees=30, max_depth=3, max_features=1))
+    squares = scoring.square_forest(spark, forest, scratch, 400_000.0)
+    homes = spark.createDataFrame([(0, 0.0), (1, 1.0)], "request_id long, side double")
+    for r in scoring.predict_with_band(forest, squares, homes, ["side"]).collect():
+        assert r["predicted_price"] == pytest.approx(rows[r["request_id"]][1]) and r["prediction_std"] == 0
+
+
 def test_batch_pricing_keeps_every_row(run, spark, small_dir):
     requests = read_price_requests(spark, small_dir)
     out = price_request_table(run.model, requests)
