@@ -140,6 +140,33 @@ def is_complete():
     return cond
 
 
+def unique_listings(raw: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of exact copies removed.
+
+    Rows are counted before the shuffle, so a row repeated at will costs one row per task. The result has
+    all listing columns, so profiling and training take it as they take raw listings.
+    """
+    return raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("copies_removed"))
+
+
+def rejected_fields(raw: DataFrame) -> DataFrame:
+    """The fields for which cleaning drops a listing, with their raw text.
+
+    One row for each rejected listing and field: listing_id, field, problem (``missing`` without a raw value, else
+    ``invalid``), raw_value and copies (how often the listing occurs).
+    """
+    kept = {f"_raw_{c}": F.col(c).cast("string") for c in REQUIRED}
+    parsed = parse_listing_fields(raw.withColumns(kept), keep=tuple(kept))
+    faults = F.array_compact(F.array(*[
+        F.when(F.col(c).isNull(), F.struct(
+            F.lit(c).alias("field"), F.when(F.col(f"_raw_{c}").isNull(), "missing").otherwise("invalid").alias("problem"),
+            F.col(f"_raw_{c}").alias("raw_value")))
+        for c in REQUIRED
+    ]))
+    found = parsed.where(~is_complete()).select("listing_id", F.inline(faults))
+    return found.groupBy("listing_id", "field", "problem", "raw_value").agg(F.count("*").alias("copies"))
+
+
 def drop_incomplete(df: DataFrame, required=REQUIRED) -> DataFrame:
     return df.dropna(subset=list(required))
 

@@ -6,14 +6,17 @@ Each job takes ``(spark, data_dir)``, reads the whole table under
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.operators import cleaning, preparation, profiling, sampling
-from homescope.operators.quantiles import DEFAULT_ACCURACY
+from homescope.operators.quantiles import DEFAULT_ACCURACY, quantile_table
 from homescope import sources
+from homescope.session import checkpoint_dir, materialize
 from homescope.sources import read_listings
-from homescope.session import materialize
+from homescope.sources.tables import read_table
 
 PREVIEW_COLUMNS = ("listing_id", "mls_number", "price", "beds", "baths", "sqft", "days_on_market", "status")
 
@@ -244,27 +247,57 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct listing row once, with the number of exact copies removed.
+    """Each distinct listing row once, with the number of exact copies removed."""
+    return cleaning.unique_listings(read_listings(spark, data_dir))
+
+
+def unique_listings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning summary of distinct listings, with the total number of copies removed before it."""
+    unique = materialize(dedupe_listings(spark, data_dir))
+    summary = profiling.cleaning_summary(cleaning.parse_listing_fields(unique))
+    return summary.crossJoin(F.broadcast(unique.agg(F.sum("copies_removed").alias("copies_removed"))))
+
 
-    Rows are counted before the shuffle, so a row repeated at will costs one row per task.
+def rejected_listings(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the listings that cleaning drops to a quarantine table, with every field at fault, and read it.
+
+    ``quarantine`` is a new folder for the table; without one it goes to checkpoint storage.
     """
-    raw = read_listings(spark, data_dir)
-    return raw.groupBy(*raw.columns).agg((F.count("*") - 1).alias("copies_removed"))
+    quarantine = quarantine or f"{checkpoint_dir(spark)}/rejected-listings-{uuid.uuid4().hex}"
+    cleaning.rejected_fields(read_listings(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def price_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and interquartile range of cleaned asking prices per postal code.
+    """Exact median and interquartile range of cleaned asking prices per postal code."""
+    parsed = cleaning.parse_listing_fields(read_listings(spark, data_dir), keep=("postal_code",))
+    found = quantile_table(cleaning.drop_incomplete(parsed), "price", [0.25, 0.5, 0.75], ("postal_code",))
+    q = F.col("quantiles")
+    return found.select("postal_code", "n", q[0].alias("p25"), q[1].alias("median_price"), q[2].alias("p75"), (q[2] - q[0]).alias("iqr"))
+
 
-    Equal prices of a code are counted first, so a code that holds a large share of all
-    rows costs as much as its distinct prices.
+def sales_report(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sale prices, their ratio to asking prices and days to sell, per month (UTC) and postal code.
+
+    ``sales`` may hold a home several times; its latest sale counts. Each month also has a row ``All``. Homes
+    without a sale price and an asking price above 0 are left out. Medians are exact.
     """
-    rows = cleaning.drop_incomplete(cleaning.parse_listing_fields(read_listings(spark, data_dir), keep=("postal_code",)))
-    counts = rows.groupBy("postal_code", "price").agg(F.count("*").alias("n"))
-    quartiles = F.percentile("price", [0.25, 0.5, 0.75], F.col("n"))
-    out = counts.groupBy("postal_code").agg(F.sum("n").alias("n"), quartiles.alias("q"))
-    return out.select(
-        "postal_code", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("median_price"),
-        F.col("q")[2].alias("p75"), (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
-    )
+    latest = sales.groupBy("listing_id").agg(F.max_by(F.struct("sale_price", "sold_at"), F.struct("sold_at", "valuation_id")).alias("s"))
+    asked = cleaning.parse_listing_fields(listings, keep=("postal_code", "listed_at")).dropDuplicates(["listing_id"])
+    homes = asked.join(latest, "listing_id").where("price > 0 AND s.sale_price > 0")
+    days = (F.unix_micros("s.sold_at") - F.unix_micros("listed_at")) / 86_400_000_000
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("s.sold_at") / 86_400_000_000).cast("int"))
+    medians_of = {"median_sale_price": F.col("s.sale_price"), "median_sale_to_asking": F.col("s.sale_price") / F.col("price"), "median_days_to_sell": days}
+    places = F.explode(F.array(F.col("postal_code"), F.lit("All"))).alias("postal_code")
+    rows = homes.select(F.trunc(day, "month").alias("month"), places, F.array(*medians_of.values()).alias("values"))
+    rows = rows.select("month", "postal_code", F.posexplode("values").alias("measure", "value"))
+    medians = quantile_table(rows, "value", [0.5], ("month", "postal_code", "measure"))
+
+    columns = [F.max(F.when(F.col("measure") == i, F.col("quantiles")[0])).alias(name) for i, name in enumerate(medians_of)]
+    return medians.groupBy("month", "postal_code").agg(F.max("n").alias("n_sold"), *columns)
+
+
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What homes really sold for, against their asking prices, per month and postal code."""
+    return sales_report(read_listings(spark, data_dir), read_table(spark, data_dir, "sale_valuations"))

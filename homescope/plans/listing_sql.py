@@ -245,3 +245,28 @@ bounds AS (
 )
 SELECT o.listing_id, CAST(b.fold AS INTEGER) AS fold, CAST(b.k AS INTEGER) AS folds
 FROM ordered o JOIN bounds b ON o.r >= b.lo AND o.r < b.hi"""
+
+_RAW_FIELDS = ("price", "beds", "baths", "sqft")
+
+REJECTED_LISTINGS_SQL = "WITH counted AS (SELECT listing_id, price, beds, baths, sqft FROM listings)," + f"""
+numbers AS (
+  SELECT *, {_num("replace(replace(price, '$', ''), ',', '')")} AS price_n, {_num("beds")} AS beds_n,
+         {_num("baths")} AS baths_n, {_num("sqft")} AS sqft_n FROM counted
+)""" + "\nUNION ALL ".join(
+    f""" SELECT listing_id, '{c}' AS field, CASE WHEN {c} IS NULL THEN 'missing' ELSE 'invalid' END AS problem,
+    {c} AS raw_value, count(*) AS copies FROM numbers WHERE {c}_n IS NULL GROUP BY listing_id, {c}""" for c in _RAW_FIELDS)
+
+MONTHLY_SALES_REPORT_SQL = f"""WITH {PARSED_LISTINGS_CTE},
+latest AS (
+  SELECT * FROM sale_valuations QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY sold_at DESC, valuation_id DESC) = 1
+),
+asked AS (SELECT DISTINCT p.listing_id, p.price, l.postal_code, l.listed_at FROM parsed p JOIN listings l USING (listing_id)),
+homes AS (
+  SELECT CAST(date_trunc('month', sold_at) AS DATE) AS month, postal_code, sale_price, sale_price / price AS ratio,
+         (epoch_us(sold_at) - epoch_us(listed_at)) / 86400000000.0 AS days
+  FROM latest JOIN asked USING (listing_id) WHERE price > 0 AND sale_price > 0
+),
+both_levels AS (SELECT * FROM homes UNION ALL SELECT * REPLACE ('All' AS postal_code) FROM homes)
+SELECT month, postal_code, count(*) AS n_sold, median(sale_price) AS median_sale_price,
+       median(ratio) AS median_sale_to_asking, median(days) AS median_days_to_sell
+FROM both_levels GROUP BY month, postal_code"""

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("listings", "price_requests", "valuations", "tree_predictions", "orders")
+TABLES = ("listings", "price_requests", "valuations", "tree_predictions", "sale_valuations", "orders")
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -26,6 +26,33 @@ def test_dedupe_listings(spark, small_dir):
     assert (out.set_index("listing_id").copies_removed + 1).sort_index().equals(counts.sort_index())
 
 
+def test_profile_of_unique_listings(spark, small_dir):
+    unique = listing_jobs.dedupe_listings(spark, small_dir)
+    assert unique.drop("copies_removed").groupBy("listing_id").count().where("count > 1").count() == 0
+    r = listing_jobs.unique_listings_profile(spark, small_dir).first()
+    kept = cleaning.clean_listings(unique)
+    assert (r["copies_removed"], r["rows_kept"]) == (unique.agg({"copies_removed": "sum"}).first()[0], kept.count())
+    assert r["rows_kept"] + r["rows_removed"] == unique.count()
+    assert cleaning.unique_listings(unique.drop("copies_removed")).where("copies_removed > 0").count() == 0
+
+
+def test_models_train_on_unique_listings(spark, small_dir):
+    from homescope.operators.training import ForestParams
+    from homescope.plans import model_pipeline
+
+    unique = listing_jobs.dedupe_listings(spark, small_dir)
+    run = model_pipeline.train_price_model(unique, ForestParams(num_trees=5, max_depth=4))
+    assert run.metrics["train_rows"] + run.metrics["test_rows"] == cleaning.clean_listings(unique).count()
+    sides = run.split_rows.groupBy("listing_id").agg({"split": "count"})
+    assert sides.where("`count(split)` > 1").count() == 0
+
+
+def test_rejected_listings_add_up(spark, small_dir):
+    copies = listing_jobs.rejected_listings(spark, small_dir).groupBy("listing_id").agg({"copies": "max"})
+    assert copies.agg({"max(copies)": "sum"}).first()[0] == listing_jobs.cleaning_summary(spark, small_dir).first()["rows_removed"]
+    assert copies.join(listing_jobs.preprocess_listings(spark, small_dir), "listing_id").count() == 0
+
+
 def test_price_by_postal_code(spark, small_dir):
     rows = cleaning.clean_listings(read_listings(spark, small_dir)).select("listing_id", "price")
     codes = read_listings(spark, small_dir).select("listing_id", "postal_code").distinct()

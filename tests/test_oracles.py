@@ -32,6 +32,8 @@ CASES = [
     (LJ.prepare_features, L.PREPARE_FEATURES_SQL),
     (LJ.price_quantile_bins, L.PRICE_QUANTILE_BINS_SQL),
     (LJ.stratified_split, L.STRATIFIED_SPLIT_SQL),
+    (LJ.rejected_listings, L.REJECTED_LISTINGS_SQL),
+    (LJ.monthly_sales_report, L.MONTHLY_SALES_REPORT_SQL),
     (LJ.assign_folds, L.ASSIGN_FOLDS_SQL),
     (VJ.regression_metrics, V.REGRESSION_METRICS_SQL),
     (VJ.test_mape, V.TEST_MAPE_SQL),
