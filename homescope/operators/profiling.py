@@ -7,6 +7,8 @@ column in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ CORRELATION_COLUMNS = (
     "bed_bath_ratio", "total_rooms", "sqft_per_room", "days_on_market_log",
     "bed_sqft_interaction",
 )
+#: A sum of squared deviations below this share of the sum of squares is rounding.
+ROUNDING = 1e-13
 RANGE_COLUMNS = ("beds", "baths", "sqft", "days_on_market")
 
 
@@ -135,11 +139,11 @@ def category_counts(df: DataFrame, col: str = "size_category", labels=SIZE_LABEL
 def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS, rows=None) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` on pairwise-complete rows.
 
-    Each row is expanded in the map stage into one (pair, x, y) entry per
-    unordered pair, entries with a NULL side are dropped, and one grouped
-    aggregate with map-side combine computes the sample covariance and the
-    two sample standard deviations per pair: a handful of codegen-friendly
-    aggregates over at most 66 groups instead of one very wide aggregate.
+    Rows are grouped by which of the columns they lack, and each such pattern sums its values and
+    their products, with map-side combine. A pair's sums are those of all patterns that have both columns,
+    so no row is repeated for a pair. There are at most 2 ** len(cols) patterns, few in practice. Values are
+    taken from their column's least one, which keeps the sums small and those of a constant column 0.
+
     The correlation is NULL with fewer than two rows or zero variance; the
     diagonal is exactly 1 where defined and values are clamped to [-1, 1]
     against rounding. ``rows`` limits the output to pairs whose first column
@@ -147,36 +151,29 @@ def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS, rows=None) -> Da
     """
     cols = [c for c in cols if c in df.columns]
     wanted_rows = [c for c in (rows or cols) if c in cols]
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]
-             if a in wanted_rows or b in wanted_rows]
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("_pair"), F.col(a).cast("double").alias("_x"),
-                 F.col(b).cast("double").alias("_y"))
-        for k, (a, b) in enumerate(pairs)
-    ])
-    stats = (
-        df.select(F.inline(entries))
-        .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-        .groupBy("_pair")
-        .agg(F.covar_samp("_x", "_y").alias("_cov"), F.stddev_samp("_x").alias("_sx"),
-             F.stddev_samp("_y").alias("_sy"),
-             # Exact zero-variance test: merged moment buffers can leave a
-             # constant column with a tiny non-zero deviation.
-             (F.min("_x") < F.max("_x")).alias("_x_varies"),
-             (F.min("_y") < F.max("_y")).alias("_y_varies"))
-    )
-    index = {}
-    for k, (a, b) in enumerate(pairs):
-        index[(a, b)] = index[(b, a)] = (k, a == b)
-    lookup = df.sparkSession.createDataFrame(
-        [(a, b, index[(a, b)][0]) for a in wanted_rows for b in cols],
-        "col_a string, col_b string, _pair int",
+    least = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shifted = df.select(
+        *[F.coalesce(F.col(c).cast("double") - F.lit(least[c] or 0.0), F.lit(0.0)).alias(c) for c in cols],
+        sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(cols)), F.lit(0)).alias("_has"),
     )
-    varies = F.col("_x_varies") & F.col("_y_varies")
-    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
-    corr = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("_x_varies"), F.lit(1.0))).otherwise(
-        F.when(varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))))
-    return F.broadcast(lookup).join(stats, "_pair", "left").select("col_a", "col_b", corr.alias("corr"))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols)) if i == j or cols[i] in wanted_rows or cols[j] in wanted_rows]
+    patterns = shifted.groupBy("_has").agg(
+        F.count("*").alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)],
+        *[F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}") for i, j in pairs],
+    ).collect()
+
+    def correlation(i: int, j: int) -> float | None:
+        both = [r for r in patterns if r["_has"] >> i & r["_has"] >> j & 1]
+        n, x, y, xx, yy, xy = (math.fsum(r[c] for r in both) for c in ("n", f"s{i}", f"s{j}", f"p{i}_{i}", f"p{j}_{j}", f"p{min(i, j)}_{max(i, j)}"))
+        if n < 2:
+            return None
+        var_x, var_y = xx - x * x / n, yy - y * y / n
+        if var_x <= ROUNDING * xx or var_y <= ROUNDING * yy:
+            return None
+        return 1.0 if i == j else max(-1.0, min(1.0, (xy - x * y / n) / math.sqrt(var_x * var_y)))
+
+    found = [(a, b, correlation(cols.index(a), cols.index(b))) for a in wanted_rows for b in cols]
+    return df.sparkSession.createDataFrame(found, "col_a string, col_b string, corr double")
 
 
 def target_correlations(corr: DataFrame, target: str = "price") -> DataFrame:
