@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homescope.llm.columns import text_apart, with_text
 from homescope.llm.words import ALPHANUMERIC, mix, text_runs, word_hashes, word_spans
 from homescope.session import materialize
 
@@ -225,7 +226,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     document in which nothing but leaks had words goes; all others stay, with their
     columns as they were and texts without leaks unchanged.
     """
-    found = find_leaks(docs, items, window)
+    found = find_leaks(text_apart(docs), items, window)
     ranges = _joined("start", "stop")
     cut = (
         f"aggregate({ranges}, struct('' AS kept, 0 AS at), "
@@ -234,4 +235,4 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     )
     n_hit = f"aggregate({_joined('first', 'end')}, 0L, (n, x) -> n + x.b - x.a)"
     left = found.where(F.expr(f"size(leaks) = 0 OR {n_hit} < n_words"))
-    return left.withColumn("text", F.expr(f"CASE WHEN size(leaks) = 0 THEN text ELSE {cut} END")).select(*docs.columns)
+    return with_text(left, F.expr(f"CASE WHEN size(leaks) = 0 THEN text ELSE {cut} END"), docs.columns)

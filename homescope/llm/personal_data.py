@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homescope.llm.columns import text_apart, with_text
 from homescope.llm.labelled import sample_labelled
 from homescope.session import materialize
 
@@ -216,7 +217,8 @@ def find_personal_data(docs: DataFrame, model: CandidateModel | None) -> DataFra
     phone), then start; places count code points, and the end is exclusive. Null and empty
     texts have none. No row is dropped.
     """
-    found = _with_candidates(docs.drop("exact", "spans"))
+    docs = docs.drop("exact", "spans")
+    found = _with_candidates(text_apart(docs))
     exact = [f"transform(_exact_{k.name}, e -> struct('{k.name}' AS kind, e.start AS start, e.end AS end))" for k in KINDS]
     spans = []
     for kind, known in zip(KINDS, exact):
@@ -230,8 +232,7 @@ def find_personal_data(docs: DataFrame, model: CandidateModel | None) -> DataFra
         )
         more = f"transform({judged}, e -> struct('{kind.name}' AS kind, e.start AS start, e.end AS end))"
         spans.append(f"CASE WHEN size(_loose_{kind.name}) = 0 THEN {known} ELSE array_sort(concat({known}, {more})) END")
-    found = found.withColumns({"exact": F.expr(f"concat({', '.join(exact)})"), "spans": F.expr(f"concat({', '.join(spans)})")})
-    return found.drop(*(f"_{way}_{k.name}" for way in ("exact", "loose") for k in KINDS))
+    return with_text(found, F.col("text"), docs.columns, F.expr(f"concat({', '.join(exact)})").alias("exact"), F.expr(f"concat({', '.join(spans)})").alias("spans"))
 
 
 def _of(row: str, sql: str) -> str:
@@ -261,10 +262,10 @@ def redact_personal_data(docs: DataFrame, model: CandidateModel | None) -> DataF
     Of overlapping spans the first gives the name, and the rest goes with it. Other
     columns, and texts without personal data, stay as they are.
     """
-    found = find_personal_data(docs, model)
+    found = find_personal_data(text_apart(docs), model)
     cut = (
         "aggregate(array_sort(transform(spans, x -> struct(x.start AS a, x.end AS b, x.kind AS kind))), struct('' AS kept, 0 AS at), "
         "(s, x) -> CASE WHEN x.a >= s.at THEN struct(concat(s.kept, substring(text, s.at + 1, x.a - s.at), '[', upper(x.kind), ']') AS kept, x.b AS at) "
         "ELSE struct(s.kept AS kept, greatest(s.at, x.b) AS at) END, s -> concat(s.kept, substring(text, s.at + 1)))"
     )
-    return found.withColumn("text", F.expr(f"CASE WHEN size(spans) = 0 THEN text ELSE {cut} END")).select(*docs.columns)
+    return with_text(found, F.expr(f"CASE WHEN size(spans) = 0 THEN text ELSE {cut} END"), docs.columns)

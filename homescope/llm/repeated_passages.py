@@ -217,8 +217,9 @@ def _repeats(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: list
     first = np.array([known[text] for text in texts])
     copies = np.flatnonzero((ids != ids[first]) | (starts != starts[first]))
     kept = np.flatnonzero(first == np.arange(len(texts)))
-    data = np.frombuffer(b"".join(texts[k] + bytes(length) for k in kept.tolist()), np.uint8)
-    begins = np.concatenate([[0], np.cumsum(sizes[kept] + 2 * length - 1)[:-1]])
+    # Compared strings end with their run, so it doesn't matter that the next run follows at once.
+    data = np.frombuffer(b"".join(texts[k] for k in kept.tolist()), np.uint8)
+    begins = np.concatenate([[0], np.cumsum(sizes[kept] + length - 1)[:-1]])
     ranks = suffix_ranks(data.astype(np.int64) + 1)
     owner, place = _each(kept, begins, sizes[kept])
     offset = place - np.repeat(begins, sizes[kept])
@@ -256,7 +257,7 @@ def _compare(length: int) -> Callable:
         ids, starts, sizes, grams = (group[c].to_numpy() for c in ("doc_id", "start", "n", "gram"))
         sizes = sizes.astype(np.int64)
         found = [_each(*(copies[c].to_numpy() for c in ("doc_id", "start", "n")))]
-        size = np.cumsum(sizes + 2 * length)
+        size = np.cumsum(sizes + length)
         bounds = np.append(np.flatnonzero(np.append(True, grams[1:] != grams[:-1])), len(grams)) if len(grams) else np.zeros(1, np.int64)
         first = 0
         while first < len(grams):
