@@ -17,6 +17,9 @@ from homescope.session import materialize
 
 #: Consecutive words of an item that count as a leak.
 WINDOW = 10
+#: Share of an item's words that also counts as a leak, put together from runs of PIECE words or more.
+COVERAGE = 0.8
+PIECE = 5
 #: Bytes of items in one automaton; more items make further automata, each in a pass of its own.
 BLOCK_BYTES = 1_000_000
 
@@ -92,6 +95,7 @@ class ItemIndex:
             for k in range(max(1, len(words) - window + 1) if words else 0):
                 self.owners[tuple(words[k : k + window])].add(item)
         self.sizes = sorted({len(w) for w in self.owners})
+        self.n_words = {item: len(words) for (item, _), words in zip(items, sequences)}
         self.automaton = SuffixAutomaton(sequences)
         pairs = {p for words in sequences for p in zip(words, words[1:])}
         pairs = np.array(sorted(pairs), np.uint64).reshape(-1, 2)
@@ -117,6 +121,15 @@ class ItemIndex:
         keep = ends - starts >= self.sizes[0]
         yield from zip(starts[keep].tolist(), ends[keep].tolist())
 
+    def in_rows(self, words: np.ndarray, rows: np.ndarray) -> dict[int, list[tuple[str, int, int]]]:
+        """(item, first word, end word) of the windows in each row that has any."""
+        found: dict[int, list[tuple[str, int, int]]] = defaultdict(list)
+        for a, b in self.runs(words, rows):
+            row = int(np.searchsorted(rows, a, "right")) - 1
+            shift = a - int(rows[row])
+            found[row] += [(item, first + shift, end + shift) for item, first, end in self.windows(words[a:b].tolist())]
+        return found
+
     def windows(self, words: list[int]) -> Iterator[tuple[str, int, int]]:
         """(item, first word, end word) of the windows in a run of words, joined where they overlap."""
         open_: dict[str, list[int]] = {}
@@ -135,20 +148,45 @@ class ItemIndex:
             yield item, *span
 
 
-def _finder(items: list[tuple[str, str]], window: int, text_at: int) -> Callable:
+def near_copies(pieces: list[tuple[str, int, int]], n_words: dict[str, int], coverage: float) -> Iterator[tuple[str, int, int]]:
+    """(item, first word, end word) of the stretches whose pieces cover enough of an item.
+
+    A stretch goes on while the next piece of the same item is at most PIECE words away.
+    """
+    found: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for item, first, end in pieces:
+        found[item].append((first, end))
+    for item, spans in found.items():
+        spans.sort()
+        start, last, held = *spans[0], spans[0][1] - spans[0][0]
+        for first, end in [*spans[1:], (1 << 60, 0)]:
+            if first - last <= PIECE:
+                held += max(0, end - max(first, last))
+                last = max(last, end)
+                continue
+            if held >= coverage * n_words[item]:
+                yield item, start, last
+            start, last, held = first, end, end - first
+
+
+def _finder(items: list[tuple[str, str]], window: int, text_at: int, coverage: float | None) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items, window)
+        parts = None if coverage is None else ItemIndex([(i, t) for i, t in items if index.n_words[i] >= window], PIECE)
         for batch in batches:
             n_words, found = [], []
             for _, _, data, offsets in text_runs(batch.column(text_at)):
                 starts, ends, rows = word_spans(data, offsets, ALPHANUMERIC)
                 words = word_hashes(data, starts, ends)
+                hits = index.in_rows(words, rows)
+                for row, pieces in (parts.in_rows(words, rows) if parts else {}).items():
+                    hits[row] += near_copies(pieces, parts.n_words, coverage)
                 spans: dict[int, list[dict]] = defaultdict(list)
-                for a, b in index.runs(words, rows):
-                    row = int(np.searchsorted(rows, a, "right")) - 1
-                    for item, first, end in index.windows(words[a:b].tolist()):
-                        start, stop = (int(np.count_nonzero(data[offsets[row] : x] & 0xC0 != 0x80)) for x in (starts[a + first], ends[a + end - 1]))
-                        spans[row].append({"item_id": item, "first": a + first - int(rows[row]), "end": a + end - int(rows[row]), "start": start, "stop": stop})
+                for row, found_here in hits.items():
+                    chars = np.concatenate([[0], np.cumsum(data[offsets[row] : offsets[row + 1]] & 0xC0 != 0x80)])
+                    for item, first, end in found_here:
+                        start, stop = (int(chars[x - offsets[row]]) for x in (starts[rows[row] + first], ends[rows[row] + end - 1]))
+                        spans[row].append({"item_id": item, "first": first, "end": end, "start": start, "stop": stop})
                 n_words += np.diff(rows).tolist()
                 found += [spans.get(row, []) for row in range(len(rows) - 1)]
             kind = pa.list_(pa.struct([("item_id", pa.string()), *((c, pa.int32()) for c in ("first", "end", "start", "stop"))]))
@@ -157,12 +195,13 @@ def _finder(items: list[tuple[str, str]], window: int, text_at: int) -> Callable
     return run
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES, coverage: float | None = None) -> DataFrame:
     """Find the passages of test items in each document.
 
     ``docs`` has a column text, ``items`` item_id and text. Words are runs of ASCII
     letters (A-Z as a-z), digits and characters beyond ASCII. A leak is ``window``
-    consecutive words of an item, or all words of a shorter one. Adds to ``docs``,
+    consecutive words of an item, or all words of a shorter one. With ``coverage``, so is a stretch that holds
+    that share of a longer item's words, in runs of PIECE or more with small gaps. Adds to ``docs``,
     in place of columns of those names, n_words and leaks: (item_id, first and end
     word, start and stop character) of joined windows. Null texts, of documents or
     items, have no words; items without words or without an id are in no document. Repeated
@@ -181,7 +220,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_by
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         fields = _fields(out) + f", n_words long, leaks {SPANS}"
-        out = out.mapInArrow(_finder([tuple(r) for r in block.collect()], window, text_at), fields)
+        out = out.mapInArrow(_finder([tuple(r) for r in block.collect()], window, text_at, coverage), fields)
         if k + 1 < blocks:
             leaks.append(f"_leaks_{k}")
             out = materialize(out.drop("n_words").withColumnRenamed("leaks", leaks[-1]))
@@ -219,14 +258,14 @@ def leak_report(found: DataFrame) -> DataFrame:
     )
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the passages of test items.
+def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float | None = COVERAGE) -> DataFrame:
+    """``docs`` without the passages of test items, nor copies of items with some words changed.
 
     Each leak of ``find_leaks`` is cut out of its text and leaves one space. A
     document in which nothing but leaks had words goes; all others stay, with their
     columns as they were and texts without leaks unchanged.
     """
-    found = find_leaks(text_apart(docs), items, window)
+    found = find_leaks(text_apart(docs), items, window, coverage=coverage)
     ranges = _joined("start", "stop")
     cut = (
         f"aggregate({ranges}, struct('' AS kept, 0 AS at), "

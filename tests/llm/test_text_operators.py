@@ -64,6 +64,18 @@ def test_leaks(spark):
     assert left == {0: "Before.   after", 1: rows[1], 2: None, 3: "a  .", 4: rows[4]}
 
 
+def test_near_copies_of_items_are_removed(spark):
+    words = [f"q{i}" for i in range(60)]
+    items = spark.createDataFrame([("a", " ".join(words)), ("short", "q1 q2 q3 q4 q5 q6 zz")], "item_id string, text string")
+    changed = " ".join(w if i % 10 else f"new{i}" for i, w in enumerate(words))
+    half = " ".join(w if i % 10 else f"new{i}" for i, w in enumerate(words[:30]))
+    rows = [f"Début. {changed} fin", f"Avant {half} après", " ".join(f"{' '.join(words[k:k + 9])} {'x ' * 9}" for k in range(0, 54, 9)), changed]
+    docs = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    left = {r.doc_id: r.text for r in remove_leaks(docs, items).collect()}
+    assert left[0] == "Début. new0   fin" and left[1] == rows[1] and left[2] == rows[2] and left[3] == "new0  "
+    assert [r.n_hit for r in leak_report(find_leaks(docs, items)).collect()] == [0] * 4
+
+
 def test_personal_data(spark):
     text = "é me@a.example.org, 10.0.0.300 and 10.0.0.3; 4111 1111-1111 1111 +1 (555) 010-0000"
     found = find_personal_data(spark.createDataFrame([(1, text), (2, None), (3, "")], DOCS), None)
