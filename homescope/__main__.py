@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import argparse
 
-from homescope.plans import listing_jobs, market_jobs, model_jobs, market_jobs, request_jobs, valuation_jobs
+from homescope.plans import listing_jobs, market_jobs, model_jobs, monitoring_jobs, request_jobs, valuation_jobs
 from homescope.streaming import latency, requests as request_streams
 
-_MODULES = (listing_jobs, valuation_jobs, request_jobs, model_jobs, request_streams, latency)
+_MODULES = (listing_jobs, valuation_jobs, request_jobs, model_jobs, market_jobs, monitoring_jobs, request_streams, latency)
 
 
 def jobs() -> dict:
