@@ -287,6 +287,22 @@ def _fingerprints(length: int) -> Callable:
     return run
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each document where they touch or overlap."""
+    for batch in batches:
+        spans = batch.column(1)
+        row = np.repeat(np.arange(len(batch)), spans.value_lengths().to_numpy())
+        start, end = ((row << 33) + spans.flatten().field(c).to_numpy() for c in ("start", "end"))
+        order = np.argsort(start, kind="stable")
+        start, row = start[order], row[order]
+        end = np.maximum.accumulate(end[order]) if len(order) else end
+        at = np.flatnonzero(np.append(True, start[1:] > end[:-1])) if len(order) else order
+        last = np.append(at[1:], len(order)) - 1 if len(order) else at
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(row[at], minlength=len(batch)))]).astype(np.int32)
+        ranges = pa.StructArray.from_arrays([pa.array(x - (row[at] << 33)) for x in (start[at], end[last])], ["start", "end"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), ranges)], ["doc_id", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
@@ -343,6 +359,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     names a text: repeated rows count as one document, and each gets its result.
     """
     ranges = repeated_ranges(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Neighbouring strings are found through different grams, so joined ranges are far fewer.
+    ranges = ranges.mapInArrow(_joined, "doc_id long, spans array<struct<start:long,end:long>>")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     both = attach(texts, materialize(ranges), "doc_id", "left", BROADCAST_ROWS).select("doc_id", "text", "spans")
     return both.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
