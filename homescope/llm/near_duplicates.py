@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.llm.components import connected_components
@@ -97,9 +97,7 @@ def _sets(size: int) -> Callable:
     return run
 
 
-def _alike(similarity: float) -> Callable:
-    percent = round(100 * similarity)
-
+def _alike(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, left, right = batch.columns
@@ -115,16 +113,55 @@ def _alike(similarity: float) -> Callable:
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Those of the pairs (a, b) whose whole shingle sets are alike enough."""
-    pairs = materialize(pairs.distinct())
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b, left, right = batch.columns
+        sets = [[np.frombuffer(v.as_buffer(), np.uint64) for v in side] for side in (left, right)]
+        apart = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(*sets)]
+        sizes = (pa.array([len(x) for x in side], pa.int64()) for side in sets)
+        yield pa.RecordBatch.from_arrays([a, b, *sizes, pa.array(apart, pa.list_(pa.int64()))], ["id", "hub", "n", "h", "apart"])
+
+
+def _with_sets(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The pairs (a, b) with both documents' whole shingle sets, left and right."""
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     candidates = attach(texts, wanted, "id", "left_semi", BROADCAST_IDS)
     sets = materialize(candidates.mapInArrow(_sets(size), "id long, elements binary"))
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("right"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return both.mapInArrow(_alike(similarity), "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+
+
+def _pairs_by_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be alike though links leave them apart, from how documents differ from a common hub.
+
+    ``differences`` has id, hub, component, n and h (sizes of the document's and the hub's set)
+    and apart: the d shingles that only one of both sets has. Two alike documents differ from
+    each other in at most t/s of their sizes' sum, where t = 100 - percent and s = 100 + percent;
+    whatever else they differ in from the hub, they share. If both were alike the hub, a link
+    would join them. So one is not (``far``), and then they share more than about half of either
+    one's differences. Sorted from the rarest on, two lists that share o of d values have a common
+    one among the first d - o + 1 of each. That is the half which edits of one's own fill, so
+    independently edited copies of a text never meet, however many there are.
+    """
+    t, s = 100 - percent, 100 + percent
+    rows = differences.withColumn("d", F.size("apart").cast("long")).withColumn("far", F.expr(f"{s} * d > {t} * (n + h)"))
+    rows = materialize(rows.withColumn("x", F.explode("apart")).drop("apart"))
+    common = rows.groupBy("hub", "x").agg(F.count("*").alias("uses")).where("uses > 1")
+    one = Window.partitionBy("hub", "id")
+    rows = attach(rows, common, ["hub", "x"], "inner", BROADCAST_IDS)
+    rows = rows.withColumn("place", F.col("d") - F.count("*").over(one) + F.row_number().over(one.orderBy("uses", "x")))
+    rows = rows.withColumns({
+        "to_near": F.expr(f"d + 1 - ceil(({s} * d - {t} * (n + h)) / {s + t})"),
+        "to_far": F.expr(f"d - floor(({s} * d - {t} * (n - h)) / {2 * s})"),
+    })
+    rows = materialize(rows.where("place <= to_far OR far AND place <= to_near").drop("uses", "h"))
+    other = rows.where("place <= to_far").select("hub", "x", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "d", "far", "place")))
+    meet = (
+        "component <> component_b AND far AND CASE WHEN far_b THEN id < id_b AND place <= to_far ELSE place <= to_near END "
+        f"AND {2 * s} * (1 + least(d - place, d_b - place_b)) >= {s} * (d + d_b) - {t} * (n + n_b)"
+    )
+    return rows.join(other, ["hub", "x"]).where(meet).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -138,40 +175,46 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     doc_ids give one row for each input row. An empty table gives an empty result.
 
     Equal sets become one representative first. Representatives that share a band
-    of their signatures are candidates. They are confirmed in three passes, each
-    of which takes only pairs that the links so far leave apart: every member with
-    the smallest id of one bucket, then of all its buckets, then whatever members
-    of a bucket are still in different components. So a group of any size costs
+    of their signatures are candidates. The hub of a band is its most central member:
+    the one whose bands have the most members in all. Candidates are confirmed in three
+    passes, each of which takes only pairs that the links so far leave apart: every
+    member with its most central hub, then with the hubs of all its bands, then members
+    of one hub whose differences from it overlap enough. So a group of any size costs
     links in proportion to its members, and no confirmed link is lost.
     """
+    percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     signed = materialize(
         texts.mapInArrow(_signatures(shingle_words), "id long, n_shingles long, key_a long, key_b long, bands array<long>")
     )
     key = ["key_a", "key_b", "n_shingles"]
     sets = signed.where("n_shingles > 0").groupBy(*key).agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = sets.select("id", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    members = materialize(members.join(shared.drop("last"), "band"))
+    members = sets.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = members.join(shared, "band").groupBy("id").agg(F.sum("members").alias("weight"), F.collect_list("band").alias("bands"))
+    members = materialize(members.select("id", "weight", F.explode("bands").alias("band")))
+    rank = F.struct("weight", -F.col("id"))
+    hubs = members.groupBy("band").agg(F.max(rank).alias("rank"), F.max_by("id", rank).alias("hub"))
+    members = materialize(members.select("id", "band").join(hubs, "band").where("id <> hub").select("id", "hub", "rank").distinct())
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.distinct())
+        return materialize(_with_sets(pairs, texts, shingle_words).mapInArrow(_alike(percent), "a long, b long"))
 
     def labelled(links: DataFrame) -> DataFrame:
         component = connected_components(links)
-        return attach(members, component, "id", "left", BROADCAST_IDS).withColumn("component", F.coalesce("component", "id"))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return materialize(_confirmed(pairs, texts, shingle_words, similarity))
-
-    links = confirm(members.where("id > head").groupBy(F.col("id").alias("a")).agg(F.min("head").alias("b")))
-    now = labelled(links)
-    heads = now.where("id = head").select("band", F.col("component").alias("other"))
-    links = links.union(confirm(now.join(heads, "band").where("component <> other").select(F.col("id").alias("a"), F.col("head").alias("b"))))
-    now = labelled(links)
-    split = now.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    now = materialize(now.join(split, "band").select("band", "id", "n_shingles", "component"))
-    other = now.select("band", *(F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "component")))
-    fits = f"least(n_shingles, n_shingles_b) >= {similarity} * greatest(n_shingles, n_shingles_b) - 1e-6"
-    apart = now.join(other, "band").where("component < component_b").where(fits)
-    links = links.union(confirm(apart.select(F.col("id").alias("a"), F.col("id_b").alias("b"))))
+        of_hub = component.select(F.col("id").alias("hub"), F.col("component").alias("of_hub"))
+        now = attach(attach(members, component, "id", "left", BROADCAST_IDS), of_hub, "hub", "left", BROADCAST_IDS)
+        return now.select("id", "hub", F.coalesce("component", "id").alias("component"), F.coalesce("of_hub", "hub").alias("of_hub"))
+
+    links = confirm(members.groupBy(F.col("id").alias("a")).agg(F.max_by("hub", "rank").alias("b")))
+    links = links.union(confirm(labelled(links).where("component <> of_hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))))
+    now = materialize(labelled(links))
+    split = now.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("hub")
+    now = materialize(now.join(split, "hub").select("id", "hub", "component"))
+    apart = _with_sets(now.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts, shingle_words)
+    apart = apart.mapInArrow(_differences, "id long, hub long, n long, h long, apart array<long>").join(now, ["id", "hub"])
+    links = links.union(confirm(_pairs_by_differences(apart, percent)))
 
     component = connected_components(links)
     groups = sets.select(*key, "id").join(component, "id", "left").select(*key, F.coalesce("component", "id").alias("component_id"))
