@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+from homescope.llm import near_duplicates as module
 from homescope.llm.near_duplicates import near_duplicates, superminhash
 
 
@@ -83,3 +84,21 @@ def test_signature_agreement_estimates_similarity():
             signature = superminhash(np.concatenate(sets), np.array([0, size, 2 * size]))
             found.append((signature[0] == signature[1]).mean())
         assert abs(np.mean(found) - 0.8 / 1.2) < 0.06
+
+
+def test_independently_edited_copies_do_not_meet(spark, monkeypatch):
+    """Copies that differ from a common text in edits of their own are never paired with each other."""
+    rnd = random.Random(6)
+    base = [f"v{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 300):
+        words = list(base)
+        for k in rnd.sample(range(150), rnd.choice([1, 3, 6])):
+            words[k] = f"n{rnd.random()}"
+        rows.append((i, " ".join(words)))
+    found = []
+    by_differences = module._pairs_by_differences
+    monkeypatch.setattr(module, "_pairs_by_differences", lambda *args: found.append(by_differences(*args)) or found[-1])
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()}
+    assert got == expected(rows, 5, 80) and len({c for _, c in got.values()}) > 50
+    assert found[0].count() < len(rows)
