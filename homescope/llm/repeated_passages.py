@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,13 @@ GRAM_ROWS = 20_000
 ARRAY_BYTES = 1_000_000
 #: Bytes that a suffix array can cover: the algorithm's keys have 21 bits for a rank.
 MOST_ARRAY_BYTES = 2**21 - 8
-#: Repeated grams, and documents with repeats, that are broadcast; beyond it the joins shuffle.
+#: Frequent grams that are broadcast, and documents with their repeats; beyond it the joins shuffle.
 BROADCAST_ROWS = 4_000_000
+BROADCAST_DOCUMENTS = 300_000
+#: Bits that mark the repeated grams: so many for each, and at most so many in all, as powers of two.
+GRAM_BITS, MOST_BITS = 4, 30
+#: Bits of the marks that one task makes, as a power of two.
+CHUNK_BITS = 20
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 RUNS = "doc_id long, start long, n int, gram long, bytes binary, copy boolean"
@@ -115,16 +121,50 @@ def _count_grams(length: int) -> Callable:
     return run
 
 
-def _rows(length: int) -> Callable:
-    """A row for each run of strings. Of equal runs in the same texts the first has its bytes; the others are marked as copies.
+def _marks(grams: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each gram among 2**bits marks."""
+    return (grams ^ grams >> np.uint64(32)) * _B >> np.uint64(64 - bits)
+
+
+def mark_grams(counts: DataFrame, n: int) -> tuple[np.ndarray, int]:
+    """Marks for the grams of a table, as bytes of eight marks each, and the number of marks as a power of two.
+
+    Every gram of the table is marked; few others are. So most text that never repeats is left out where it is
+    read, and no join has to move it.
+    """
+    bits = min(MOST_BITS, max(CHUNK_BITS, n.bit_length() + GRAM_BITS))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _marks(batch.column(0).to_numpy().view(np.uint64), bits).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array((at >> CHUNK_BITS).astype(np.int32)), pa.array((at & (1 << CHUNK_BITS) - 1).astype(np.int32))], ["chunk", "at"])
+
+    def mark(group: pa.Table) -> pa.Table:
+        marks = np.zeros(1 << CHUNK_BITS, bool)
+        marks[group["at"].to_numpy()] = True
+        return pa.table({"chunk": group["chunk"][:1], "marks": [np.packbits(marks).tobytes()]})
+
+    found = counts.select("gram").mapInArrow(place, "chunk int, at int").groupBy("chunk").applyInArrow(mark, "chunk int, marks binary").toArrow()
+    marks = np.zeros((1 << bits - CHUNK_BITS, 1 << CHUNK_BITS - 3), np.uint8)
+    for chunk, part in zip(found["chunk"].to_pylist(), found["marks"]):
+        marks[chunk] = np.frombuffer(part.as_buffer(), np.uint8)
+    return marks.ravel(), bits
+
+
+def _rows(length: int, marked: Broadcast) -> Callable:
+    """A row for each run of strings whose gram is marked. Of equal runs in the same texts the first has its bytes; the others are marked as copies.
 
     A run at the same place as the first is the same run of a repeated row, and left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, bits = marked.value
         for batch in batches:
             for first, end, data, offsets in text_runs(batch.column(1)):
                 starts, sizes, grams = gram_runs(data, offsets, length)
+                at = _marks(grams, bits)
+                known = np.flatnonzero(marks[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+                starts, sizes, grams = starts[known], sizes[known], grams[known]
                 if not len(starts):
                     continue
                 row = np.searchsorted(offsets, starts, "right") - 1
@@ -329,8 +369,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
     counts = texts.mapInArrow(_count_grams(length), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n_rows")).where("n_rows > 1")
     counts = materialize(counts)
-    rows = attach(texts.mapInArrow(_rows(length), RUNS), counts.select("gram"), "gram", "left_semi", BROADCAST_ROWS)
-    total, most = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    n, total, most = counts.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).first()
+    rows = texts.mapInArrow(_rows(length, docs.sparkSession.sparkContext.broadcast(mark_grams(counts, n))), RUNS)
     buckets = max(1, (total or 0) // 20_000)
     usual = rows
     sorted_rows = min(GRAM_ROWS, MOST_ARRAY_BYTES // (ROW_STRINGS + 2 * length))
@@ -362,5 +402,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Neighbouring strings are found through different grams, so joined ranges are far fewer.
     ranges = ranges.mapInArrow(_joined, "doc_id long, spans array<struct<start:long,end:long>>")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    both = attach(texts, materialize(ranges), "doc_id", "left", BROADCAST_ROWS).select("doc_id", "text", "spans")
+    both = attach(texts, materialize(ranges), "doc_id", "left", BROADCAST_DOCUMENTS).select("doc_id", "text", "spans")
     return both.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -116,3 +116,16 @@ def test_suffix_ranks_of_the_longest_text():
     after = np.append(ranks, -1)[order + 1]
     first = text[order]
     assert ((first[1:] > first[:-1]) | (first[1:] == first[:-1]) & (after[1:] > after[:-1])).all()
+
+
+def test_text_that_never_repeats_is_left_where_it_is(spark):
+    """Made-up texts: two share a passage, and the others are random."""
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice("abcdefgh ") for _ in range(4000)) for _ in range(40)]
+    texts[7] += texts[3][500:900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = docs.select("doc_id", docs.text.cast("binary").alias("text"))
+    counts = texts.mapInArrow(repeated_passages._count_grams(100), "gram long, n long").groupBy("gram").count().where("count > 1")
+    marks = spark.sparkContext.broadcast(repeated_passages.mark_grams(counts, counts.count()))
+    moved = {r.doc_id for r in texts.mapInArrow(repeated_passages._rows(100, marks), repeated_passages.RUNS).select("doc_id").distinct().collect()}
+    assert {3, 7} <= moved and len(moved) < 10
