@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homescope.llm.columns import text_apart, with_text
-from homescope.llm.labelled import sample_labelled
 from homescope.session import materialize
 
 
@@ -107,8 +106,7 @@ FEATURES = {
     "after_letter": "int(before RLIKE '[A-Za-z0-9]$')",
 }
 CONTEXT = 24
-#: Documents whose candidates train the trees, and the precision that candidates need to be redacted.
-SAMPLE_DOCUMENTS = 20_000
+#: The precision that candidates need to be redacted.
 PRECISION = 0.99
 _SPAN = "struct<start:int,end:int,m:string,before:string>"
 
@@ -179,15 +177,14 @@ class CandidateModel(NamedTuple):
     thresholds: dict[str, float]
 
 
-def train_candidate_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CandidateModel | None:
+def train_candidate_model(docs: DataFrame) -> CandidateModel | None:
     """Learn from the documents' own exact spans what personal data looks like in other notations.
 
-    About ``sample_documents`` documents, chosen by a hash of doc_id, give the examples:
-    exact spans written in other ways, against candidates without a cue. A quarter of them is
-    held out to find the least score from which candidates of a kind are right in PRECISION
-    of the cases. None if the sample lacks either class.
+    All documents give examples: exact spans written in other ways, against candidates without
+    a cue. A quarter of the documents is held out to find the least score from which
+    candidates of a kind are right in PRECISION of the cases. None if the others lack either class.
     """
-    found = _with_candidates(docs.where(sample_labelled(docs, sample_documents)).select("doc_id", "text"))
+    found = _with_candidates(docs.select("doc_id", "text"))
     rows = found.select("doc_id", F.explode(F.expr(f"concat({', '.join(map(_examples, KINDS))})")).alias("c")).select("doc_id", "c.*")
     rows = rows.select("doc_id", "k", F.col("label").cast("double"), *(F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()))
     rows = materialize(rows.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)) == 0))

@@ -101,6 +101,14 @@ def test_personal_data_in_other_notations(spark):
     assert clean[3::4] == [f"Host [IP] has version 1.2.{i}.400 and {i} users (at) work" for i in range(400)]
 
 
+def test_rare_personal_data_is_learned_from(spark):
+    """Made-up documents; only those whose ids have the highest hashes hold an address, and version numbers beside it."""
+    docs = spark.range(25_000).selectExpr(
+        "id AS doc_id", "if(xxhash64(id) > 7000000000000000000, concat('Write to ann', id, '@mail.example.org about version 300.', id % 90, '.1.2'), 'Nothing here') AS text")
+    others = spark.createDataFrame([(30_000 + i, f"Ask bob{i} [at] host [dot] org") for i in range(40)], DOCS)
+    assert train_candidate_model(docs.union(others)) is not None
+
+
 def test_packing_keeps_every_byte(spark):
     rows = [(i, "é" * (i * 37 % 3000)) for i in range(200)] + [(200, None), (201, "ü" * 20_000), (7, "again")]
     got = pack_documents(spark.createDataFrame(rows, DOCS), shard_tokens=200_000).collect()
