@@ -65,24 +65,19 @@ def price_requests_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated_prices(run, request_jobs.consistent_request_features(spark, data_dir))
 
 
-def _forest_nodes(spark: SparkSession, model: PriceModel) -> dict[str, np.ndarray]:
+def _forest_nodes(model: PriceModel) -> dict[str, np.ndarray]:
     """All nodes of the forest as arrays, tree after tree; leaves have feature -1."""
-    path = f"{checkpoint_dir(spark)}/models/forest-{uuid.uuid4().hex}"
-    model.forest.write().save(path)
-    node = F.col("nodeData")
-    nodes = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree"), node["id"].alias("id"), node["prediction"].alias("value"), node["leftChild"].alias("left"),
-        node["rightChild"].alias("right"), node["split"]["featureIndex"].alias("feature"),
-        F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
-    ).toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    found = {name: nodes[name].to_numpy() for name in nodes.column_names}
-    roots = np.flatnonzero(found["id"] == 0)
-    start = np.repeat(roots, np.diff([*roots, len(found["id"])]))
-    leaf = found["left"] < 0
-    return {
-        "roots": roots, "value": found["value"], "threshold": found["threshold"], "feature": np.where(leaf, -1, found["feature"]),
-        "left": found["left"] + start, "right": found["right"] + start,
-    }
+    trees = model.forest.nodes
+    sizes = [len(tree["value"]) for tree in trees]
+    roots = np.cumsum(sizes) - sizes
+    value, feature, cut, child = (np.concatenate([tree[name] for tree in trees]) for name in ("value", "feature", "cut", "child"))
+    child = child + np.repeat(roots, sizes)
+    leaf = child == np.arange(len(child))
+    threshold = np.zeros(len(value))
+    for k, edges in enumerate(model.forest.edges):
+        at = np.flatnonzero(~leaf & (feature == k))
+        threshold[at] = edges[cut[at]]
+    return {"roots": roots, "value": value, "threshold": threshold, "feature": np.where(leaf, -1, feature), "left": child, "right": child + 1}
 
 
 def feature_credits(nodes: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
@@ -110,7 +105,7 @@ def explain_prices(model: PriceModel, requests: DataFrame) -> DataFrame:
     """
     names = list(model.features)
     spark = requests.sparkSession
-    nodes = _forest_nodes(spark, model)
+    nodes = _forest_nodes(model)
     shared, base = spark.sparkContext.broadcast(nodes), float(nodes["value"][nodes["roots"]].mean())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
-from homescope.operators import training
+from homescope.operators import forest, training
 from homescope.operators.forest_search import bin_features, fold_errors, tree_predictions
 from homescope.operators.training import ForestParams
 
@@ -61,6 +63,27 @@ def test_errors_are_those_of_spark_forests(table):
             assert errors == pytest.approx(list(theirs.fold_mse), rel=0.25)
 
 
+def test_forest_is_as_good_as_that_of_spark(table):
+    train, test = table.where("fold > 0"), table.where("fold = 0")
+    theirs = RandomForestRegressor(labelCol="price", numTrees=60, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="2", seed=1).fit(train)
+    ours = training.fit_forest(train, ForestParams(60, 8, 2, 2))
+    error = F.avg((F.col("prediction") - F.col("price")) ** 2)
+    assert ours.transform(test).agg(error).first()[0] == pytest.approx(theirs.transform(test).agg(error).first()[0], rel=0.25)
+    assert ours.importances == pytest.approx(list(theirs.featureImportances.toArray()), abs=0.1)
+
+
+def test_a_tree_moves_sums_not_rows(spark):
+    """A thousand copies of ten homes give each tree at most ten sums for every partition."""
+    homes = spark.range(10_000).selectExpr("double(id % 10) AS a", "1000 * (id % 10) + id % 7 AS price")
+    rows = homes.selectExpr("array(a) AS x", "double(price) AS y")
+    edges, n = forest.bin_edges(rows.select("x"), 32)
+    assert n == 10_000 and edges[0].tolist() == list(range(9))
+    found = training.fit_forest(training.assemble(homes, ("a",)), ForestParams(20, 5, 1, 1))
+    assert max(len(tree["value"]) for tree in found.nodes) == 19
+    got = found.transform(training.assemble(spark.range(10).selectExpr("double(id) AS a"), ("a",))).toPandas()
+    assert got.prediction.to_numpy() == pytest.approx(1000 * got.a.to_numpy() + 3, abs=0.5)
+
+
 def test_the_earliest_of_equal_candidates_wins_and_is_kept(table):
     candidates = [ForestParams(50, d, 1, 3) for d in (1, 30, 29)]
     found = training.grid_search(table, candidates, "fold")
