@@ -1,5 +1,7 @@
 """The search with shared trees: single splits by brute force, forests against Spark ML, tie order."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
@@ -45,6 +47,30 @@ def test_a_full_tree_knows_its_rows():
     assert tree_predictions(bins, np.full(40, 2.5), bins, EveryRowOnce(), 1, 1, [5])[0] == pytest.approx(np.full(40, 2.5))
 
 
+@pytest.mark.parametrize("max_features", [2, 5])
+def test_small_nodes_split_like_large_ones(monkeypatch, max_features):
+    """Levels of many small nodes are summed in another way, with the same tree as a result."""
+    rng = np.random.default_rng(2)
+    bins, weight = rng.integers(0, 32, (3000, 5)).astype(np.uint8), rng.integers(1, 4, 3000).astype(float)
+    total = weight * rng.integers(-1000, 1000, 3000)
+    dense = forest.grow_tree(bins, weight, total, np.random.default_rng(1), max_features, 1, 30)
+    monkeypatch.setattr(forest, "CELLS", 0)
+    sparse = forest.grow_tree(bins, weight, total, np.random.default_rng(1), max_features, 1, 30)
+    assert len(dense["value"]) > 4000
+    for name in dense:
+        assert np.array_equal(dense[name], sparse[name])
+
+
+def test_a_deep_tree_needs_no_room_for_empty_bins():
+    rng = np.random.default_rng(2)
+    bins, weight = rng.integers(0, 32, (60_000, 5)).astype(np.uint8), np.ones(60_000)
+    tracemalloc.start()
+    forest.grow_tree(bins, weight, rng.normal(size=60_000), rng, 5, 1, 30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
 @pytest.fixture(scope="module")
 def table(spark):
     rng = np.random.default_rng(5)
@@ -72,6 +98,15 @@ def test_forest_is_as_good_as_that_of_spark(table):
     assert ours.importances == pytest.approx(list(theirs.featureImportances.toArray()), abs=0.1)
 
 
+def test_cross_validation_gathers_no_forest(table, monkeypatch):
+    params, expected = ForestParams(25, 8, 2, 2), []
+    for fold in range(3):
+        error = F.avg((F.col("prediction") - F.col("price")) ** 2)
+        expected.append(training.fit_forest(table.where(f"fold <> {fold}"), params).transform(table.where(f"fold = {fold}")).agg(error).first()[0])
+    monkeypatch.setattr(forest, "Forest", None)
+    assert training.cross_validate(table, params, "fold", 3).fold_mse == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_tree_moves_sums_not_rows(spark):
     """A thousand copies of ten homes give each tree at most ten sums for every partition."""
     homes = spark.range(10_000).selectExpr("double(id % 10) AS a", "1000 * (id % 10) + id % 7 AS price")
