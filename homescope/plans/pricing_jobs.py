@@ -158,7 +158,9 @@ def learn_from_sales(raw: DataFrame, sales: DataFrame, params: ForestParams = Fo
             squares = scoring.square_forest(spark, forest, f"{checkpoint_dir(spark)}/models", mean)
             model = PriceModel(forest, squares, LEAK_FREE_FEATURES, params, state, medians, low, high)
         priced = scoring.predict_prices(forest, test.select("sale_price", "sold_at", *LEAK_FREE_FEATURES), LEAK_FREE_FEATURES)
-        reports.append(priced.withColumn("learned_from", F.lit(name)))
+        # Written down at once, so that the driver need not hold both forests and what was sent of them.
+        reports.append(materialize(priced.withColumn("learned_from", F.lit(name))))
+        forest.release()
     if model is None:
         reports = [test.select("sale_price", "sold_at", F.lit(0.0).alias("predicted_price"), F.lit("").alias("learned_from")).where("false")]
     error = F.col("predicted_price") - F.col("sale_price")

@@ -49,6 +49,7 @@ def test_contributions_add_up(spark, small_dir, run):
 def test_sale_prices(spark, small_dir, tmp_path):
     sales = spark.read.parquet(f"{small_dir}/sale_valuations.parquet")
     model, report = pricing_jobs.learn_from_sales(read_listings(spark, small_dir), sales, SMALL)
+    assert model.forest._shared is None, "the comparison must not keep forests in memory"
     got = {r["learned_from"]: r for r in report.collect()}
     last = sales.toPandas().sort_values(["sold_at", "valuation_id"]).drop_duplicates("listing_id", keep="last")
     homes = model_pipeline.cleaning.preprocess_listings(read_listings(spark, small_dir))[0].where("price > 0").select("listing_id").toPandas()
