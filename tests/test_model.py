@@ -121,3 +121,17 @@ def test_pricing_is_one_narrow_stage(run, spark, small_dir):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
+
+
+def test_listings_are_parsed_once_for_each_learned_value_and_once_for_training(spark, small_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    raw = read_listings(spark, small_dir)
+    model_pipeline.train_price_model(raw.mapInArrow(count, raw.schema), params=ForestParams(num_trees=2, max_depth=2))
+    # For the luxury threshold, the status codes and the cleaned rows.
+    assert read.value <= 3 * raw.count()
