@@ -1,6 +1,7 @@
 """Model invariants on a small forest trained over the smallest listings table."""
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,15 @@ def test_listings_are_parsed_once_for_each_learned_value_and_once_for_training(s
     model_pipeline.train_price_model(raw.mapInArrow(count, raw.schema), params=ForestParams(num_trees=2, max_depth=2))
     # For the luxury threshold, the status codes and the cleaned rows.
     assert read.value <= 3 * raw.count()
+
+
+def test_all_folds_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(5, timeout=20)
+
+    def meet(*_):
+        together.wait()
+        return 1.0
+
+    monkeypatch.setattr(training, "held_out_error", meet)
+    table = spark.range(10).select((F.col("id") % 5).alias("fold"))
+    assert training.cross_validate(table, SMALL).fold_mse == (1.0,) * 5
