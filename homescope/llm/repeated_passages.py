@@ -48,15 +48,21 @@ def _loads(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), 0, (1,))
 
 
-def _least_grams(data: np.ndarray, length: int) -> np.ndarray:
-    """For the string of ``length`` bytes from each place on, the least fingerprint of its grams."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """The fingerprint of the gram from each place on."""
     loads = _loads(data)
     n = len(data) - GRAM + 1
-    least = loads[:n].copy()
+    grams = loads[:n].copy()
     for k in range(8, GRAM, 8):
-        least = (least * _A ^ loads[k : k + n]) * _B
-        least ^= least >> np.uint64(29)
-    least *= _A
+        grams = (grams * _A ^ loads[k : k + n]) * _B
+        grams ^= grams >> np.uint64(29)
+    grams *= _A
+    return grams
+
+
+def _least_grams(data: np.ndarray, length: int) -> np.ndarray:
+    """For the string of ``length`` bytes from each place on, the least fingerprint of its grams."""
+    least = _grams(data)
     window, size = length - GRAM + 1, 1
     while 2 * size <= window:
         least = np.minimum(least[:-size], least[size:])
@@ -215,7 +221,7 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
     triples = padded[sample] << 42 | padded[sample + 1] << 21 | padded[sample + 2]
-    order = np.argsort(triples, kind="stable")
+    order = np.argsort(triples)
     step = np.ones(len(order), np.int64)
     step[1:] = triples[order][1:] != triples[order][:-1]
     names = np.empty(len(order), np.int64)
@@ -224,12 +230,15 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
         names = suffix_ranks(names) + 1
     rank = np.zeros(n + 4, np.int64)
     rank[sample] = names
-    zeros = np.arange(0, n, 3)
-    pairs = padded[zeros] << 21 | rank[zeros + 1]
-    order = np.argsort(pairs, kind="stable")
-    zeros, pairs = zeros[order], pairs[order]
-    ones, twos = ones[ones < n], twos
-    ones, twos = ones[np.argsort(rank[ones])], twos[np.argsort(rank[twos])]
+    by_rank = np.empty(len(sample) + 1, np.int64)
+    by_rank[names] = sample
+    # The suffix after one of the others tells which one it is.
+    pairs = np.sort(padded[0:n:3] << 21 | rank[1 : n + 1 : 3])
+    zeros = by_rank[pairs & (1 << 21) - 1] - 1
+    others = by_rank[1:]
+    others = others[others < n]
+    first = others % 3 == 1
+    ones, twos = others[first], others[~first]
     before = np.searchsorted(padded[ones] << 21 | rank[ones + 1], pairs)
     keys = padded[twos] << 42 | padded[twos + 1] << 21 | rank[twos + 2]
     before += np.searchsorted(keys, padded[zeros] << 42 | padded[zeros + 1] << 21 | rank[zeros + 2])
@@ -238,8 +247,7 @@ def suffix_ranks(text: np.ndarray) -> np.ndarray:
     ranks[zeros] = at
     free = np.ones(n, bool)
     free[at] = False
-    others = np.concatenate([ones, twos])
-    ranks[others[np.argsort(rank[others])]] = np.flatnonzero(free)
+    ranks[others] = np.flatnonzero(free)
     return ranks
 
 
@@ -249,33 +257,67 @@ def _each(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
     return np.repeat(ids, sizes), np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _repeats(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _may_share(data: np.ndarray, sizes: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
+    """Whether each run may have a string in common with another one or with itself; False is certain.
+
+    ``data`` has the texts of the runs, ``sizes`` their bytes. Equal strings have their gram at the same place, and half of
+    their other bytes lie before it or after it. So a run whose gram never has the same neighbourhood on either side
+    as elsewhere shares nothing.
+    """
+    ends = np.cumsum(sizes)
+    half = (length - GRAM + 1) // 2
+    at = np.flatnonzero(_grams(data) == np.repeat(grams, sizes)[: len(data) - GRAM + 1])
+    run = np.searchsorted(ends, at, "right")
+    loads, shares = _loads(data), np.zeros(len(sizes), bool)
+    for first in (at - half, at + GRAM):
+        inside = np.flatnonzero((first >= ends[run] - sizes[run]) & (first + half <= ends[run]))
+        first, owner = first[inside], run[inside]
+        near = grams[owner]
+        for k in [*range(0, half - 7, 8), half - 8]:
+            near = (near * _A ^ loads[first + k]) * _B
+            near ^= near >> np.uint64(29)
+        order = np.argsort(near)
+        same = np.flatnonzero(near[order[1:]] == near[order[:-1]])
+        shares[owner[order[same]]] = shares[owner[order[same + 1]]] = True
+    return shares
+
+
+def _repeats(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(doc_id, start) of the strings that occur earlier among these rows. The same place is not earlier."""
     known: dict[bytes, int] = {}
     for k in np.lexsort((starts, ids)).tolist():
         known.setdefault(texts[k], k)
     first = np.array([known[text] for text in texts])
     copies = np.flatnonzero((ids != ids[first]) | (starts != starts[first]))
+    copied = _each(ids[copies], starts[copies], sizes[copies])
     kept = np.flatnonzero(first == np.arange(len(texts)))
     # Compared strings end with their run, so it doesn't matter that the next run follows at once.
     data = np.frombuffer(b"".join(texts[k] for k in kept.tolist()), np.uint8)
-    begins = np.concatenate([[0], np.cumsum(sizes[kept] + length - 1)[:-1]])
+    taken = sizes[kept] + length - 1
+    shares = _may_share(data, taken, grams[kept].view(np.uint64), length)
+    kept, data, taken = kept[shares], data[np.repeat(shares, taken)], taken[shares]
+    if not len(kept):
+        return copied
+    begins = np.cumsum(taken) - taken
     ranks = suffix_ranks(data.astype(np.int64) + 1)
     owner, place = _each(kept, begins, sizes[kept])
-    offset = place - np.repeat(begins, sizes[kept])
-    order = np.argsort(ranks[place])
-    place, doc, start = place[order], ids[owner[order]], starts[owner[order]] + offset[order]
-    loads = _loads(data)
+    by_rank = np.full(len(data), -1)
+    by_rank[ranks[place]] = np.arange(len(place))
+    order = by_rank[by_rank >= 0]
+    sorted_place, loads = place[order], _loads(data)
     alike = np.arange(1, len(place))
     for at in [*range(0, length - 7, 8), length - 8]:
-        alike = alike[loads[place[alike] + at] == loads[place[alike - 1] + at]]
+        alike = alike[loads[sorted_place[alike] + at] == loads[sorted_place[alike - 1] + at]]
     new = np.ones(len(place), bool)
     new[alike] = False
-    group = np.cumsum(new) - 1
+    # Only strings that equal a neighbour in the sorted order go on.
+    equal = ~new
+    equal[alike - 1] = True
+    group, order = np.cumsum(new)[equal], order[equal]
+    doc, start = ids[owner[order]], starts[owner[order]] + place[order] - np.repeat(begins, sizes[kept])[order]
     order = np.lexsort((start, doc, group))
     lead = order[np.searchsorted(group, group[order])]
     later = order[(doc[order] != doc[lead]) | (start[order] != start[lead])]
-    copied = _each(ids[copies], starts[copies], sizes[copies])
     return np.concatenate([doc[later], copied[0]]), np.concatenate([start[later], copied[1]])
 
 
@@ -304,18 +346,23 @@ def _compare(length: int) -> Callable:
             limit = size[first] + ARRAY_BYTES
             end = int(bounds[max(np.searchsorted(bounds, np.searchsorted(size, limit), "right") - 1, np.searchsorted(bounds, first, "right"))])
             texts = group["bytes"].slice(first, end - first).to_pylist()
-            found.append(_repeats(ids[first:end], starts[first:end], sizes[first:end], texts, length))
+            found.append(_repeats(ids[first:end], starts[first:end], sizes[first:end], grams[first:end], texts, length))
             first = end
         return _covered(*(np.concatenate(x) for x in zip(*found)), length)
 
     return run
 
 
-def _fingerprints(length: int) -> Callable:
-    """A row for each string: two fingerprints and its place."""
+def _fingerprints(length: int, marked: Broadcast) -> Callable:
+    """A row for each string whose gram is marked, unless its run is a copy: two fingerprints and its place.
+
+    A few other grams share a mark. Their strings are compared here too, which finds nothing but repeats either.
+    """
+    rows = _rows(length, marked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rows(batches):
+            batch = batch.filter(pc.invert(batch["copy"]))
             out: list[list] = [[], [], [], []]
             for doc_id, start, n, text in zip(*(batch.column(k).to_pylist() for k in (0, 1, 2, 4))):
                 for k in range(n):
@@ -370,7 +417,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     counts = texts.mapInArrow(_count_grams(length), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n_rows")).where("n_rows > 1")
     counts = materialize(counts)
     n, total, most = counts.agg(F.count("*"), F.sum("n_rows"), F.max("n_rows")).first()
-    rows = texts.mapInArrow(_rows(length, docs.sparkSession.sparkContext.broadcast(mark_grams(counts, n))), RUNS)
+
+    def marks(grams: DataFrame, n: int) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(mark_grams(grams, n))
+
+    rows = texts.mapInArrow(_rows(length, marks(counts, n)), RUNS)
     buckets = max(1, (total or 0) // 20_000)
     usual = rows
     sorted_rows = min(GRAM_ROWS, MOST_ARRAY_BYTES // (ROW_STRINGS + 2 * length))
@@ -381,8 +432,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     bucket = F.pmod(F.xxhash64(F.when(F.col("copy"), F.col("start") + F.col("doc_id")).otherwise(F.col("gram"))), F.lit(buckets))
     found = usual.select(bucket.alias("bucket"), "doc_id", "start", "n", "gram", "bytes", "copy").groupBy("bucket").applyInArrow(_compare(length), "doc_id long, start long, end long")
     if (most or 0) > sorted_rows:
-        others = rows.where("frequent AND NOT copy").select("doc_id", "start", "n", "gram", "bytes")
-        strings = materialize(others.mapInArrow(_fingerprints(length), "a long, b long, doc_id long, start long"))
+        strings = materialize(texts.mapInArrow(_fingerprints(length, marks(frequent, frequent.count())), "a long, b long, doc_id long, start long"))
         first = strings.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
         later = strings.join(first, ["a", "b"]).where("first < struct(doc_id, start)")
         found = found.union(later.select("doc_id", "start", (F.col("start") + length).alias("end")))

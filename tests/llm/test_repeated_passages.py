@@ -93,6 +93,23 @@ def test_repeated_rows_count_as_one_document(spark, monkeypatch, frequent):
         assert all(want[doc_id] == result for doc_id, result in got)
 
 
+def test_only_runs_that_may_share_a_string_are_sorted(monkeypatch):
+    """Made-up runs around one phrase: two share 100 bytes, one repeats itself, and the others share the phrase alone."""
+    rng = np.random.default_rng(8)
+    letters = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    phrase, shared = letters(repeated_passages.GRAM), letters(84)
+    gram = repeated_passages._grams(np.frombuffer(phrase, np.uint8))[0].astype(np.int64)
+    texts = [letters(84) + phrase + letters(84) for _ in range(50)]
+    texts += [shared[:60] + phrase + shared[60:] + letters(60), letters(24) + shared[:60] + phrase + shared[60:], (phrase + letters(14)) * 6]
+    sizes = np.array([len(t) - 99 for t in texts])
+    sorted_bytes = []
+    ranks = repeated_passages.suffix_ranks
+    monkeypatch.setattr(repeated_passages, "suffix_ranks", lambda text: sorted_bytes.append(len(text)) or ranks(text))
+    doc, start = repeated_passages._repeats(np.arange(len(texts)), np.zeros(len(texts), int), sizes, np.full(len(texts), gram), texts, 100)
+    assert sorted_bytes[0] == sum(map(len, texts[50:]))
+    assert set(zip(doc.tolist(), start.tolist())) == {(51, 24), *((52, k) for k in range(30, len(texts[52]) - 99))}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
